@@ -128,3 +128,248 @@ SELECT * EXCLUDE (rn) FROM (
   FROM ({CLOSEST_APPROACH_SQL})
 ) WHERE rn = 1
 """
+
+
+# ---------------------------------------------------------------------------
+# Reports. The default dashboard window is the local days covered by the
+# archive's polls (poll_epoch is the collector's clock, UTC+8 local days).
+ARCHIVE_FIRST_DAY = "(SELECT CAST(make_timestamp((min(poll_epoch) + 28800) * 1000000) AS DATE) FROM vehicle_positions)"
+ARCHIVE_LAST_DAY = "(SELECT CAST(make_timestamp((max(poll_epoch) + 28800) * 1000000) AS DATE) FROM vehicle_positions)"
+
+MART_SLICE_SQL = f"""
+SELECT * FROM ({PUNCTUALITY_MART_SQL})
+WHERE position_date BETWEEN {ARCHIVE_FIRST_DAY} AND {ARCHIVE_LAST_DAY}
+"""
+
+_WEEK = f"""
+SELECT *, date_diff('minute', planned_arrival_time, actual_arrival_time) AS delay
+FROM ({MART_SLICE_SQL})
+"""
+
+ARRIVAL_DELAYS_SQL = f"""
+SELECT position_timestamp, trip_id, stop_id, route_id, position_date,
+       date_diff('minute', planned_arrival_time, actual_arrival_time) AS delay_minutes,
+       CAST(trunc(date_diff('second', planned_arrival_time, actual_arrival_time) / 60) AS BIGINT) AS elapsed_minutes
+FROM ({PUNCTUALITY_MART_SQL})
+"""
+
+AVERAGE_DELAY_SQL = f"SELECT avg(delay) AS avg_delay, count(delay) AS arrivals FROM ({_WEEK})"
+
+DELAY_BY_HOUR_SQL = f"""
+SELECT hour(planned_arrival_time) AS hour,
+       lpad(CAST(CASE WHEN hour(planned_arrival_time) % 12 = 0 THEN 12 ELSE hour(planned_arrival_time) % 12 END
+            AS VARCHAR), 2, '0') || CASE WHEN hour(planned_arrival_time) < 12 THEN ' AM' ELSE ' PM' END AS hour_label,
+       avg(delay) AS avg_delay, count(*) AS arrivals
+FROM ({_WEEK}) WHERE planned_arrival_time IS NOT NULL GROUP BY 1, 2
+"""
+
+DELAY_BY_ROUTE_SQL = f"SELECT route_id, avg(delay) AS avg_delay, count(*) AS arrivals FROM ({_WEEK}) GROUP BY 1"
+
+DELAY_BY_LOCATION_SQL = f"""
+SELECT stop_lat, stop_lon, CAST(stop_lat AS VARCHAR) || ',' || CAST(stop_lon AS VARCHAR) AS location,
+       sum(delay) AS total_delay, avg(delay) AS avg_delay, count(delay) AS arrivals
+FROM ({_WEEK}) GROUP BY 1, 2
+"""
+
+MOST_DELAYED_ROUTES_SQL = f"""
+SELECT row_number() OVER (ORDER BY avg_delay DESC NULLS LAST, route_id ASC NULLS LAST) AS rank,
+       route_id, avg_delay, arrivals
+FROM ({DELAY_BY_ROUTE_SQL})
+"""
+
+STOP_DELAY_RANKING_K = 10
+STOP_DELAY_RANKING_SQL = f"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY avg_delay DESC, stop_id) AS rank, stop_id, avg_delay, arrivals
+  FROM (SELECT stop_id, avg(delay) AS avg_delay, count(delay) AS arrivals FROM ({_WEEK}) GROUP BY 1
+        HAVING count(delay) > 0)
+) WHERE rank <= {STOP_DELAY_RANKING_K}
+"""
+
+ROUTE_HOUR_DELAY_SQL = f"""
+SELECT route_id, hour(planned_arrival_time) AS hour, avg(delay) AS avg_delay, count(delay) AS arrivals,
+       count(*) FILTER (WHERE delay > 0) AS late_arrivals
+FROM ({_WEEK}) WHERE planned_arrival_time IS NOT NULL GROUP BY 1, 2
+"""
+
+DAILY_ROUTE_DELAY_SQL = f"""
+SELECT position_date, route_id, count(*) AS arrivals, count(DISTINCT trip_id) AS trips, avg(delay) AS avg_delay,
+       min(delay) AS min_delay, max(delay) AS max_delay
+FROM ({_WEEK}) GROUP BY 1, 2
+"""
+
+DELAY_BY_STOP_SEQUENCE_SQL = f"""
+SELECT route_id, stop_sequence, avg(delay) AS avg_delay, count(*) AS arrivals FROM ({_WEEK}) GROUP BY 1, 2
+"""
+
+TRIP_DAY_DELAY_SQL = f"""
+SELECT trip_id, position_date, min(route_id) AS route_id, count(DISTINCT stop_id) AS stops, count(*) AS arrivals,
+       min(actual_arrival_time) AS first_arrival, max(actual_arrival_time) AS last_arrival,
+       avg(delay) AS avg_delay, max(delay) AS max_delay
+FROM (SELECT *, date_diff('minute', planned_arrival_time, actual_arrival_time) AS delay
+      FROM ({PUNCTUALITY_MART_SQL}))
+GROUP BY 1, 2
+"""
+
+WEEKDAY_HOUR_DELAY_SQL = f"""
+SELECT CAST(isodow(position_date) AS INTEGER) AS weekday, hour(planned_arrival_time) AS hour,
+       avg(delay) AS avg_delay, count(*) AS arrivals, count(DISTINCT position_date) AS days
+FROM ({_WEEK}) WHERE planned_arrival_time IS NOT NULL GROUP BY 1, 2
+"""
+
+ROUTE_STOP_DELAY_SQL = f"""
+SELECT route_id, stop_id, stop_lat, stop_lon, avg(delay) AS avg_delay, sum(delay) AS total_delay,
+       count(*) AS arrivals
+FROM ({_WEEK}) GROUP BY 1, 2, 3, 4
+"""
+
+DELAY_BY_ROUTE_DIRECTION_SQL = f"""
+SELECT m.route_id, t.direction_id, t.service_id, avg(m.delay) AS avg_delay, count(*) AS arrivals
+FROM ({_WEEK}) m LEFT JOIN timetable_trips t ON m.trip_id = t.trip_id
+GROUP BY 1, 2, 3
+"""
+
+ARRIVAL_MATCH_QUALITY_SQL = f"""
+SELECT route_id, count(*) AS arrivals, count(DISTINCT (trip_id, stop_id, position_date)) AS groups,
+       count(*) - count(DISTINCT (trip_id, stop_id, position_date)) AS tied_rows,
+       avg(min_distance) AS mean_distance_m, max(min_distance) AS max_distance_m,
+       count(*) FILTER (WHERE min_distance > 500) AS over_500m
+FROM ({PUNCTUALITY_MART_SQL}) GROUP BY 1
+"""
+
+# ---------------------------------------------------------------------------
+# Quality and coverage reports.
+FRESHNESS_AS_OF = "(SELECT max(poll_epoch) FROM vehicle_positions)"  # the archive's latest poll
+
+VEHICLES_PER_POLL_SQL = """
+SELECT poll_epoch, count(*) AS entities, count(DISTINCT vehicle.id) AS vehicles FROM vehicle_positions GROUP BY 1
+"""
+
+SOURCE_FRESHNESS_SQL = f"""
+SELECT latest, age_hours,
+       CASE WHEN age_hours IS NULL THEN 'error' WHEN age_hours <= 24 THEN 'pass'
+            WHEN age_hours <= 48 THEN 'warn' ELSE 'error' END AS status
+FROM (SELECT make_timestamp(max(e) * 1000000) AS latest, ({FRESHNESS_AS_OF} - max(e)) / 3600.0 AS age_hours
+      FROM (SELECT TRY_CAST(timestamp AS BIGINT) AS e FROM vehicle_positions) WHERE e <= {FRESHNESS_AS_OF})
+"""
+
+_REPORTS = """
+SELECT *, TRY_CAST(timestamp AS BIGINT) AS e,
+       CAST(make_timestamp((TRY_CAST(timestamp AS BIGINT) + 28800) * 1000000) AS DATE) AS report_date
+FROM vehicle_positions
+"""
+
+PING_QUALITY_BY_DAY_SQL = f"""
+SELECT report_date, count(*) AS rows,
+       count(*) - count(DISTINCT (poll_epoch, timestamp, trip, position, vehicle)) AS exact_repeats,
+       count(*) FILTER (WHERE trip IS NULL OR trip.tripId IS NULL) AS no_trip,
+       count(*) FILTER (WHERE position IS NULL OR position.latitude IS NULL OR position.longitude IS NULL)
+         AS no_position,
+       count(*) FILTER (WHERE NOT (position IS NULL OR position.latitude IS NULL OR position.longitude IS NULL)
+                        AND (abs(position.latitude) > 90 OR (position.latitude = 0 AND position.longitude = 0)))
+         AS bad_position,
+       count(*) FILTER (WHERE poll_epoch - e > 3600) AS late,
+       count(*) FILTER (WHERE e > poll_epoch) AS from_future
+FROM ({_REPORTS}) GROUP BY 1
+"""
+
+INGEST_LAG_BY_DAY_SQL = f"""
+SELECT report_date, count(*) AS rows, avg(poll_epoch - e) AS mean_lag_s, max(poll_epoch - e) AS max_lag_s,
+       count(*) FILTER (WHERE poll_epoch - e > 3600) AS over_1h
+FROM ({_REPORTS}) WHERE e IS NOT NULL AND e <= poll_epoch GROUP BY 1
+"""
+
+COLLAPSED_PING_KEYS_SQL = f"""
+SELECT position_timestamp, trip_id, count(*) AS raw_rows,
+       count(DISTINCT (vehicle_id, latitude, longitude)) AS variants, count(DISTINCT vehicle_id) AS vehicles
+FROM ({FLATTEN_PINGS_SQL}) GROUP BY 1, 2 HAVING count(DISTINCT (vehicle_id, latitude, longitude)) >= 2
+"""
+
+VEHICLE_ACTIVITY_BY_DAY_SQL = f"""
+SELECT vehicle_id, position_date, count(*) AS pings, count(trip_id) AS in_service, count(DISTINCT trip_id) AS trips,
+       list_sort(list_distinct(list(route_id))) AS routes,
+       min(position_timestamp) AS first_report, max(position_timestamp) AS last_report
+FROM ({STAGE_VEHICLE_POSITIONS_SQL}) WHERE vehicle_id IS NOT NULL AND position_date IS NOT NULL GROUP BY 1, 2
+"""
+
+UNSCHEDULED_TRIP_PINGS_SQL = f"""
+SELECT trip_id, position_date, count(*) AS pings, min(position_timestamp) AS first_report,
+       max(position_timestamp) AS last_report, list_sort(list_distinct(list(route_id))) AS routes
+FROM ({STAGE_VEHICLE_POSITIONS_SQL}) p
+WHERE trip_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM timetable_stop_times t WHERE t.trip_id = p.trip_id)
+GROUP BY 1, 2
+"""
+
+TRIP_ROUTE_CONFLICTS_SQL = f"""
+SELECT p.trip_id, p.position_date, t.route_id AS timetable_route_id,
+       list_sort(list_distinct(list(p.route_id))) AS reported_routes, count(*) AS pings,
+       count(*) FILTER (WHERE p.route_id IS NOT NULL AND p.route_id <> t.route_id) AS foreign_pings
+FROM ({STAGE_VEHICLE_POSITIONS_SQL}) p JOIN timetable_trips t ON p.trip_id = t.trip_id
+GROUP BY 1, 2, 3
+HAVING count(*) FILTER (WHERE p.route_id IS NOT NULL AND p.route_id <> t.route_id) > 0
+"""
+
+_VALID_ARRIVAL = _clock_seconds("arrival_time") + " IS NOT NULL"
+_VALID_DEPARTURE = _clock_seconds("departure_time") + " IS NOT NULL"
+
+TIMETABLE_VALIDATION_SQL = f"""
+WITH st AS (SELECT * FROM timetable_stop_times),
+firsts AS (SELECT feed, trip_id, min(stop_sequence) AS s FROM st GROUP BY 1, 2)
+SELECT feed, count(*) AS calls,
+       count(*) FILTER (WHERE NOT ({_VALID_ARRIVAL})) AS bad_arrival,
+       count(*) FILTER (WHERE NOT ({_VALID_DEPARTURE})) AS bad_departure,
+       count(*) FILTER (WHERE stop_id NOT IN (SELECT stop_id FROM timetable_stops WHERE stop_id IS NOT NULL))
+         AS unknown_stop,
+       count(*) - count(DISTINCT (feed, trip_id, arrival_time, departure_time, stop_id, stop_sequence,
+                                  stop_headsign, shape_dist_traveled)) AS repeated_calls,
+       count(DISTINCT trip_id) AS trips,
+       (SELECT count(*) FROM firsts f WHERE f.feed = st.feed AND f.s <> 1) AS trips_not_from_1,
+       count(*) FILTER (WHERE ({_VALID_ARRIVAL}) AND ({_clock_hour('arrival_time')}) >= 24) AS past_midnight
+FROM st GROUP BY feed
+"""
+
+TIMETABLE_QUARANTINE_SQL = f"""
+SELECT * FROM (
+  SELECT feed, trip_id, arrival_time, departure_time, stop_id, stop_sequence, stop_headsign, shape_dist_traveled,
+         CASE WHEN NOT ({_VALID_ARRIVAL}) THEN 'bad_arrival'
+              WHEN NOT ({_VALID_DEPARTURE}) THEN 'bad_departure'
+              WHEN stop_id NOT IN (SELECT stop_id FROM timetable_stops WHERE stop_id IS NOT NULL) THEN 'unknown_stop'
+         END AS reason
+  FROM timetable_stop_times
+) WHERE reason IS NOT NULL
+"""
+
+INGEST_LAG_QUANTILE_BASE_SQL = f"""
+SELECT report_date, poll_epoch - e AS lag FROM ({_REPORTS}) WHERE e IS NOT NULL AND e <= poll_epoch
+"""
+
+_RUNS = f"""
+SELECT t.trip_id, t.route_id, t.feed, CAST(d AS DATE) AS service_date
+FROM timetable_trips t, generate_series({ARCHIVE_FIRST_DAY}, {ARCHIVE_LAST_DAY}, INTERVAL 1 DAY) g(d)
+WHERE (t.service_id = 'WD' AND isodow(d) BETWEEN 1 AND 5) OR (t.service_id = 'WE' AND isodow(d) IN (6, 7))
+"""
+
+UNOBSERVED_TRIP_RUNS_SQL = f"""
+SELECT r.trip_id, r.service_date, r.route_id, r.feed FROM ({_RUNS}) r
+WHERE NOT EXISTS (SELECT 1 FROM ({STAGE_VEHICLE_POSITIONS_SQL}) p
+                  WHERE p.trip_id = r.trip_id AND p.position_date = r.service_date)
+"""
+
+ROUTE_OBSERVATION_RATE_SQL = f"""
+WITH runs AS ({_RUNS}),
+seen AS (SELECT DISTINCT trip_id, position_date FROM ({STAGE_VEHICLE_POSITIONS_SQL})),
+est AS (SELECT DISTINCT trip_id, position_date FROM ({PUNCTUALITY_MART_SQL}))
+SELECT r.route_id, r.service_date, count(*) AS scheduled, count(s.trip_id) AS observed, count(e.trip_id) AS estimated,
+       count(s.trip_id) / count(*) AS observed_share
+FROM runs r
+LEFT JOIN seen s ON s.trip_id = r.trip_id AND s.position_date = r.service_date
+LEFT JOIN est e ON e.trip_id = r.trip_id AND e.position_date = r.service_date
+GROUP BY 1, 2
+"""
+
+SHARED_STOP_CONFLICTS_BASE_SQL = """
+SELECT stop_id, count(*) AS listings, list_sort(list_distinct(list(feed))) AS feeds,
+       count(DISTINCT CASE WHEN stop_lat IS NOT NULL AND stop_lon IS NOT NULL THEN (stop_lat, stop_lon) END)
+         AS positions
+FROM timetable_stops GROUP BY 1 HAVING count(*) >= 2
+"""

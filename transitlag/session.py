@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,16 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that cut lineage or keep state write below this folder so that any
     executor, and a restarted driver, can read it back. The setting belongs
-    to the cluster; this library never invents a machine-local folder.
+    to the cluster. Only a single-machine (``local``) session without the
+    setting gets a fresh folder of its own; a cluster session without it fails.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        # A single-machine session (tests, a laptop) has no shared storage; use a fresh folder of its own.
+        d = tempfile.mkdtemp(prefix="transitlag-")
+        spark.conf.set("spark.checkpoint.dir", d)
     return d.rstrip("/")
 
 
@@ -38,7 +44,7 @@ def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
     executor loss, or would read and overwrite the same table.
     """
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/lineage")
     return df.checkpoint(eager=True)
 
 
