@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from transitlag.inputs import read_table
 from transitlag.operators import arrivals, pings, quality, reports, schedule
-from transitlag.plans import store
+from transitlag.plans import daily, store
 from transitlag.schemas import ARRIVAL_KEY, MART, PING_KEY, STAGED_PINGS
-from transitlag.session import new_workspace
+from transitlag.session import cut_lineage, new_workspace
+from transitlag.sources import payloads, snapshots
 
 LOCAL_OFFSET_S = 8 * 3600  # the network's local time is UTC+8
 
@@ -335,3 +336,74 @@ def upsert_arrivals(spark: SparkSession, folder: str, cutoff: int | None = None,
     store.merge_into(spark, target, arrivals.punctuality_mart(staged, stops, st), ARRIVAL_KEY, "position_date", MART,
                      ["route_id", "trip_id"])
     return store.read_table(spark, target, MART)
+
+
+# --- snapshot archive and payloads ----------------------------------------------
+
+def _lines(spark, folder):
+    return read_table(spark, folder, "snapshot_lines")
+
+
+def _payloads(spark, folder):
+    return read_table(spark, folder, "feed_payloads")
+
+
+def newest_file_time(lines: DataFrame) -> dt.datetime:
+    """Just after the newest file modification of an archive: the default end of a load window."""
+    t = lines.agg(F.max("modified_at")).first()[0]
+    return t + dt.timedelta(seconds=1)
+
+
+def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshots.read_snapshots(_lines(spark, folder))
+
+
+def snapshot_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshots.snapshot_line_rejects(_lines(spark, folder))
+
+
+def select_snapshots(spark: SparkSession, folder: str, as_of: dt.datetime | None = None,
+                     lookback: dt.timedelta = snapshots.DEFAULT_LOOKBACK) -> DataFrame:
+    lines = _lines(spark, folder)
+    return snapshots.select_snapshots(lines, as_of or newest_file_time(lines), lookback)
+
+
+def daily_realtime_load(spark: SparkSession, folder: str, as_of: dt.datetime | None = None,
+                        root: str | None = None) -> DataFrame:
+    """One daily load of the snapshot archive into a raw table; as_of defaults to just after the newest file."""
+    lines = _lines(spark, folder)
+    tables = daily.PipelineTables(root or new_workspace(spark, "pipeline"))
+    return daily.daily_realtime_load(spark, lines, tables, as_of or newest_file_time(lines))
+
+
+def daily_mart_refresh(spark: SparkSession, folder: str, as_of: dt.datetime | None = None,
+                       root: str | None = None) -> DataFrame:
+    """The daily end-to-end run over the snapshot archive and the current timetable."""
+    lines = _lines(spark, folder)
+    tables = daily.PipelineTables(root or new_workspace(spark, "pipeline"))
+    return daily.daily_mart_refresh(spark, lines, _stops(spark, folder), _stop_times(spark, folder), tables,
+                                    as_of or newest_file_time(lines))
+
+
+def write_snapshots(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Archive the raw pings as JSON-lines snapshots per poll and read them back."""
+    root = root or f"{new_workspace(spark, 'snapshots')}/snapshots"
+    snapshots.write_snapshots(_raw(spark, folder), root)
+    return snapshots.read_snapshots(snapshots.scan_snapshot_files(spark, root))
+
+
+def decode_vehicle_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    return payloads.decode_vehicle_feeds(_payloads(spark, folder))
+
+
+def quarantine_bad_payloads(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Decode once; write the accepted pings and, next to them, the rejected payloads; return the rejects."""
+    root = root or new_workspace(spark, "ingest")
+    decoded = cut_lineage(spark, payloads.decode_payloads(_payloads(spark, folder)))
+    payloads.pings_with_poll(decoded).write.mode("append").parquet(f"{root}/pings")
+    payloads.quarantine_bad_payloads(None, decoded).write.mode("append").parquet(f"{root}/quarantine")
+    return store.read_table(spark, f"{root}/quarantine", payloads.REJECT)
+
+
+def feed_entity_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return payloads.feed_entity_counts(_payloads(spark, folder))
