@@ -373,3 +373,19 @@ SELECT stop_id, count(*) AS listings, list_sort(list_distinct(list(feed))) AS fe
          AS positions
 FROM timetable_stops GROUP BY 1 HAVING count(*) >= 2
 """
+
+# Per-route mean delay over the whole mart, with no date or route filter.
+STREAM_ROUTE_DELAY_SQL = f"""
+SELECT route_id, avg(date_diff('minute', planned_arrival_time, actual_arrival_time)) AS avg_delay,
+       count(*) AS arrivals
+FROM ({PUNCTUALITY_MART_SQL}) GROUP BY 1
+"""
+
+# Freshness at the latest poll, counting only reports not after their own poll.
+STREAM_FRESHNESS_SQL = """
+SELECT make_timestamp(a * 1000000) AS as_of, make_timestamp(l * 1000000) AS latest, (a - l) / 3600.0 AS age_hours,
+       CASE WHEN l IS NULL THEN 'error' WHEN (a - l) / 3600.0 <= 24 THEN 'pass'
+            WHEN (a - l) / 3600.0 <= 48 THEN 'warn' ELSE 'error' END AS status
+FROM (SELECT max(poll_epoch) AS a, max(CASE WHEN e <= poll_epoch THEN e END) AS l
+      FROM (SELECT poll_epoch, TRY_CAST(timestamp AS BIGINT) AS e FROM vehicle_positions))
+"""

@@ -41,7 +41,8 @@ def _instant(as_of) -> Column:
     return F.timestamp_seconds(F.lit(int(as_of.timestamp())))
 
 
-def _freshness_status(age_hours: Column) -> Column:
+def freshness_status(age_hours: Column) -> Column:
+    """``pass`` up to 24 hours, ``warn`` up to 48, ``error`` beyond or when unknown."""
     return (
         F.when(age_hours.isNull(), "error")
         .when(age_hours <= FRESHNESS_WARN_HOURS, "pass")
@@ -67,7 +68,7 @@ def source_freshness(raw: DataFrame, as_of) -> DataFrame:
     t = epoch_to_instant(epoch_seconds("timestamp"))
     latest = raw.select(t.alias("t")).filter(F.col("t") <= at).agg(F.max("t").alias("latest"))
     age = (F.unix_micros(at) - F.unix_micros(F.col("latest"))) / 3.6e9
-    return latest.select("latest", age.alias("age_hours")).withColumn("status", _freshness_status(F.col("age_hours")))
+    return latest.select("latest", age.alias("age_hours")).withColumn("status", freshness_status(F.col("age_hours")))
 
 
 def _report_fields(raw: DataFrame, tz: str) -> DataFrame:

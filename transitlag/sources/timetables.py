@@ -143,8 +143,11 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType | No
     named = [c for c in df.columns if c.strip() and not (c.startswith("_c") and c[2:].isdigit())]
     out = []
     declared = {f.name: f.dataType for f in schema.fields} if schema is not None else {}
+    kinds = dict(df.dtypes)
     for c in named:
-        col = F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`"))
+        col = F.col(f"`{c}`")
+        if kinds[c] == "string":
+            col = F.when(col != "", col)
         t = declared.get(c)
         if t is not None and not isinstance(t, T.StringType):
             col = col.try_cast(t)
