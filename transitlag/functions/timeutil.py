@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 # The network's local zone; Malaysia has used UTC+8 without daylight saving since 1982.
 DEFAULT_TIMEZONE = "Asia/Kuala_Lumpur"
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:
@@ -34,7 +36,7 @@ def epoch_to_instant(epoch: Column | str) -> Column:
 
 def local_datetime(epoch: Column | str, tz: str = DEFAULT_TIMEZONE) -> Column:
     """Wall-clock time of an epoch in zone ``tz``, as ``TIMESTAMP_NTZ``."""
-    utc_wall = F.timestamp_add("SECOND", _col(epoch), _EPOCH_NTZ)
+    utc_wall = F.timestamp_add("SECOND", _col(epoch), _epoch_ntz())
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
 
 
