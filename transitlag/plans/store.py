@@ -41,12 +41,11 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
 
     A table that was never written reads as empty when ``schema`` is given.
     """
-    if schema is not None and not path_exists(spark, path):
+    if schema is None:
+        return spark.read.option("mergeSchema", "true").parquet(path)
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    df = spark.read.option("mergeSchema", "true").parquet(path)
-    if schema is not None:
-        df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return df
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def write_partitioned(
