@@ -103,7 +103,10 @@ def test_vehicles_per_poll_stream(spark, data_dir, tmp_path):
     from transitlag.operators.quality import vehicles_per_poll
 
     raw = read_table(spark, os.path.join(data_dir, "sf0.001"), "vehicle_positions")
-    raw.repartitionByRange(3, "poll_epoch").write.parquet(str(tmp_path / "src"))
+    cuts = raw.select(F.percentile_approx("poll_epoch", [0.4], 1000)).first()[0][0]
+    # The stream must see polls in order, so the slices land one after another.
+    raw.filter(F.col("poll_epoch") <= cuts).coalesce(1).write.parquet(str(tmp_path / "src" / "slice=0"))
+    raw.filter(F.col("poll_epoch") > cuts).coalesce(1).write.parquet(str(tmp_path / "src" / "slice=1"))
     q = incremental.vehicles_per_poll_stream(spark, incremental.read_ping_stream(spark, str(tmp_path / "src"), 1),
                                              str(tmp_path / "sink"), str(tmp_path / "ck"))
     q.awaitTermination()

@@ -35,9 +35,16 @@ def epoch_to_instant(epoch: Column | str) -> Column:
 
 
 def local_datetime(epoch: Column | str, tz: str = DEFAULT_TIMEZONE) -> Column:
-    """Wall-clock time of an epoch in zone ``tz``, as ``TIMESTAMP_NTZ``."""
-    utc_wall = F.timestamp_add("SECOND", _col(epoch), _epoch_ntz())
-    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
+    """Wall-clock time of an epoch in zone ``tz``, as ``TIMESTAMP_NTZ``.
+
+    ``from_utc_timestamp`` with a literal zone shifts the instant by the
+    zone's offset at that instant (daylight saving included); its
+    microseconds are then placed on the NTZ epoch, so the session time zone
+    never enters. This is several times cheaper per row than
+    ``convert_timezone``, which resolves its zones on every row.
+    """
+    shifted = F.from_utc_timestamp(F.timestamp_seconds(_col(epoch)), tz)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(shifted), _epoch_ntz())
 
 
 def local_date(epoch: Column | str, tz: str = DEFAULT_TIMEZONE) -> Column:

@@ -117,15 +117,13 @@ ARRIVAL_SURVIVOR_ORDER = ["stop_sequence", "planned_arrival_time", "planned_depa
 def dedupe_arrivals(rows: DataFrame) -> DataFrame:
     """One arrival per ``(position_timestamp, trip_id, stop_id)``.
 
-    Collapses a stop's repeat visits to the lowest sequence. The other key
-    columns are fixed by the staged ping, so they are grouped on directly.
+    Collapses a stop's repeat visits to the lowest sequence, then the smallest
+    remaining columns (nulls last). ``row_number() == 1`` runs with a partial
+    ``WindowGroupLimit`` before the shuffle, like the ranking above.
     """
-    fixed = ARRIVAL_KEY + ["actual_arrival_time", "position_date", "route_id", "longitude", "latitude"]
-    order = []
-    for i, c in enumerate(ARRIVAL_SURVIVOR_ORDER):
-        order += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(c)]
-    picked = rows.groupBy(*fixed).agg(F.min(F.struct(*order)).alias("w"))
-    return picked.select(*[F.col(c) if c in fixed else F.col(f"w.{c}").alias(c) for c in MART_COLUMNS])
+    order = [F.col(c).asc_nulls_last() for c in ARRIVAL_SURVIVOR_ORDER]
+    w = Window.partitionBy(*ARRIVAL_KEY).orderBy(*order)
+    return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*MART_COLUMNS)
 
 
 def punctuality_mart(staged: DataFrame, stops: DataFrame, stop_times: DataFrame) -> DataFrame:

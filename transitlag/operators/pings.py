@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlag.functions import epoch_seconds, epoch_to_instant, local_datetime
@@ -49,32 +49,18 @@ def flatten_pings(raw: DataFrame, tz: str = DEFAULT_TIMEZONE, keep_poll: bool =
     return raw.select(*cols)
 
 
-def _nulls_last_struct(names: list[str]) -> Column:
-    """A struct that sorts like ``ORDER BY names ASC NULLS LAST``."""
-    fields = []
-    for i, n in enumerate(names):
-        fields += [F.col(n).isNull().alias(f"n{i}"), F.col(n).alias(f"v{i}")]
-    return F.struct(*fields)
-
-
 def dedupe_pings(flat: DataFrame) -> DataFrame:
     """One row per ``(position_timestamp, trip_id)``; null is a key value of its own.
 
-    The survivor is the smallest row by ``SURVIVOR_ORDER`` (nulls last). It is
-    chosen with a ``min`` aggregate, which Spark computes partially before the
-    shuffle, so a key shared by a huge number of rows (every trip-less ping of
-    a busy second, say) never has to meet in one task.
+    The survivor is the first row by ``SURVIVOR_ORDER`` (ascending, nulls
+    last). It is picked with ``row_number() == 1``, which Spark executes with
+    a partial ``WindowGroupLimit`` on every map task before the shuffle, so a
+    key shared by a huge number of rows (every trip-less ping of a busy
+    second, say) is cut to one row per task before it meets in one place.
     """
-    rest = [c for c in STAGED_COLUMNS if c not in PING_KEY and c not in ("position_date", "actual_arrival_time")]
-    # position_date and actual_arrival_time are functions of position_timestamp,
-    # so grouping on them as well leaves the groups unchanged.
-    picked = flat.groupBy(*PING_KEY, "position_date", "actual_arrival_time").agg(
-        F.min(F.struct(_nulls_last_struct(SURVIVOR_ORDER).alias("o"), F.struct(*rest).alias("r"))).alias("w")
-    )
-    return picked.select(*[
-        F.col(c) if c in PING_KEY or c in ("position_date", "actual_arrival_time") else F.col(f"w.r.{c}").alias(c)
-        for c in STAGED_COLUMNS
-    ])
+    order = [F.col(c).asc_nulls_last() for c in SURVIVOR_ORDER]
+    w = Window.partitionBy(*PING_KEY).orderBy(*order)
+    return flat.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*STAGED_COLUMNS)
 
 
 def stage_pings(raw: DataFrame, tz: str = DEFAULT_TIMEZONE) -> DataFrame:

@@ -64,10 +64,10 @@ def daily_realtime_load(spark: SparkSession, lines: DataFrame, tables: PipelineT
     rows. An empty window writes nothing.
     """
     window = snapshots.lines_in_window(lines, as_of, lookback)
-    parsed = cut_lineage(spark, snapshots.parse_lines(window))
-    if parsed.isEmpty():
+    if window.isEmpty():
         return spark.createDataFrame([], RAW_PINGS)
-    loaded = snapshots.read_snapshots(parsed.drop("reason", "_ping"))
+    parsed, _ = cut_lineage(spark, snapshots.parse_lines(window).drop("_ping"))
+    loaded = snapshots.read_snapshots(parsed.drop("reason"))
     rejects = parsed.filter(F.col("reason").isNotNull()).select("path", "line", "reason")
     append_raw_pings(loaded, tables.raw)
     if not rejects.isEmpty():

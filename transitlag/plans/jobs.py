@@ -399,7 +399,7 @@ def decode_vehicle_feeds(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_bad_payloads(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Decode once; write the accepted pings and, next to them, the rejected payloads; return the rejects."""
     root = root or new_workspace(spark, "ingest")
-    decoded = cut_lineage(spark, payloads.decode_payloads(_payloads(spark, folder)))
+    decoded, _ = cut_lineage(spark, payloads.decode_payloads(_payloads(spark, folder)))
     payloads.pings_with_poll(decoded).write.mode("append").parquet(f"{root}/pings")
     payloads.quarantine_bad_payloads(None, decoded).write.mode("append").parquet(f"{root}/quarantine")
     return store.read_table(spark, f"{root}/quarantine", payloads.REJECT)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from transitlag.session import cut_lineage
+from transitlag.session import cut_lineage, remove_own_folder
 
 # Rows per output file; keeps files large enough to scan well and small
 # enough that a day of a busy network still splits into many files.
@@ -131,6 +131,9 @@ def merge_into(
     """
     cols = [f.name for f in schema.fields]
     batch = batch.select(*cols)
+    # The batch is used three times (touched days, anti join, write); write it
+    # once to the shared folder so it is neither recomputed nor lost with an executor.
+    batch, batch_copy = cut_lineage(spark, batch)
     touched = {r[0] for r in batch.select(partition_col).distinct().collect()}
     if replace_partitions is not None:
         replace = set(replace_partitions)
@@ -148,8 +151,14 @@ def merge_into(
             merged = keep.unionByName(batch)
         else:
             merged = batch
+    copies = [batch_copy]
     if touched:
-        merged = cut_lineage(spark, merged)
+        if merged is not batch:
+            # The merged rows read the target's own files; copy them out before overwriting.
+            merged, merged_copy = cut_lineage(spark, merged)
+            copies.append(merged_copy)
         write_partitioned(merged, path, partition_col, cluster_cols)
     if empty_days:
         clear_partitions(spark, path, schema, partition_col, empty_days)
+    for c in copies:
+        remove_own_folder(spark, c)

@@ -37,15 +37,24 @@ def new_workspace(spark: SparkSession, name: str = "work") -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Persist ``df`` to the shared checkpoint folder and return a DataFrame over it.
+def cut_lineage(spark: SparkSession, df: DataFrame) -> tuple[DataFrame, str]:
+    """Write ``df`` as Parquet below the shared folder and return a DataFrame over it, and its path.
 
-    Used where a plan would otherwise be recomputed from scratch after an
-    executor loss, or would read and overwrite the same table.
+    Used where a plan would otherwise read and overwrite the same table, or be
+    recomputed from scratch after an executor loss. Parquet keeps the copy
+    columnar and compressed, unlike an RDD checkpoint. The caller may remove
+    the returned folder once the data has been written to its destination.
     """
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/lineage")
-    return df.checkpoint(eager=True)
+    path = f"{shared_dir(spark)}/lineage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library created in the same run (lineage copies only)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
