@@ -7,6 +7,7 @@ import os
 import zipfile
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from transitlag.inputs import read_table
 from transitlag.schemas import STOPS
@@ -166,7 +167,7 @@ def test_csv_copies_round_trip(spark, data_dir, tmp_path):
     stops = read_table(spark, os.path.join(data_dir, "odd"), "timetable_stops")
     rows = stops.withColumn("version", F.lit("2026-05-04").cast("date"))
     timetables.write_csv_copies(rows, str(tmp_path / "stops"))
-    schema = STOPS.add("version", "date")
+    schema = T.StructType(STOPS.fields + [T.StructField("version", T.DateType())])
     back = timetables.read_csv_by_header(spark, str(tmp_path / "stops"), schema)
 
     def norm(df):

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from transitlag.functions import distance_m, planned_datetime
 from transitlag.operators.schedule import eligible_calls, stop_calls_with_coordinates
 from transitlag.schemas import ARRIVAL_KEY, MART_COLUMNS
-from transitlag.session import bounded_broadcast
+from transitlag.session import BROADCAST_ROW_LIMIT, bounded_broadcast
 
 GROUP_KEY = ["route_id", "trip_id", "stop_id", "position_date"]
 TARGET_KEY = ["trip_id", "stop_id", "stop_lat", "stop_lon"]
@@ -39,14 +39,17 @@ def _valid_position(lat: str, lon: str) -> Column:
     return F.col(lat).isNotNull() & F.col(lon).isNotNull() & (F.abs(F.col(lat)) <= 90)
 
 
-def expand_pings_to_calls(staged: DataFrame, targets: DataFrame) -> DataFrame:
+def expand_pings_to_calls(staged: DataFrame, targets: DataFrame, small_targets: bool | None = None) -> DataFrame:
     """Pair each staged ping with every target of its trip and measure the distance.
 
     Pings without a trip or a usable position cannot win any group, so they
-    are dropped before the join rather than multiplied by it.
+    are dropped before the join rather than multiplied by it. The targets are
+    broadcast when ``small_targets`` (or, when that is None, their checked
+    row count) says they are within the broadcast bound.
     """
     pings = staged.select(*_PING_COLUMNS).filter(F.col("trip_id").isNotNull() & _valid_position("latitude", "longitude"))
-    return pings.join(bounded_broadcast(targets), "trip_id", "inner").withColumn(
+    side = bounded_broadcast(targets) if small_targets is None else (F.broadcast(targets) if small_targets else targets)
+    return pings.join(side, "trip_id", "inner").withColumn(
         "distance", distance_m("longitude", "latitude", "stop_lon", "stop_lat")
     )
 
@@ -70,9 +73,9 @@ def min_stop_distance(staged: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
 
-def closest_pings(staged: DataFrame, eligible: DataFrame) -> DataFrame:
+def closest_pings(staged: DataFrame, eligible: DataFrame, small_dims: bool | None = None) -> DataFrame:
     """Pings at their group's smallest distance to an eligible stop, per coordinate pair."""
-    cand = expand_pings_to_calls(staged, _targets(eligible))
+    cand = expand_pings_to_calls(staged, _targets(eligible), small_dims)
     w = Window.partitionBy(*GROUP_KEY).orderBy("distance")
     return cand.withColumn("_rank", F.rank().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
@@ -87,9 +90,12 @@ def closest_approach(staged: DataFrame, stops: DataFrame, stop_times: DataFrame)
 
 
 def _closest_rows(staged: DataFrame, eligible: DataFrame) -> DataFrame:
-    winners = closest_pings(staged, eligible)
+    # Targets and visits are both projections of the eligible calls, so one
+    # size check of the eligible calls bounds both broadcasts.
+    small = eligible.count() <= BROADCAST_ROW_LIMIT
+    winners = closest_pings(staged, eligible, small)
     visits = eligible.select(*TARGET_KEY, "stop_sequence", "arrival_time", "departure_time")
-    rows = winners.join(bounded_broadcast(visits), TARGET_KEY, "inner")
+    rows = winners.join(F.broadcast(visits) if small else visits, TARGET_KEY, "inner")
     return rows.select(
         "position_timestamp",
         "actual_arrival_time",
