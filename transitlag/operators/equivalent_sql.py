@@ -389,3 +389,106 @@ SELECT make_timestamp(a * 1000000) AS as_of, make_timestamp(l * 1000000) AS late
 FROM (SELECT max(poll_epoch) AS a, max(CASE WHEN e <= poll_epoch THEN e END) AS l
       FROM (SELECT poll_epoch, TRY_CAST(timestamp AS BIGINT) AS e FROM vehicle_positions))
 """
+
+
+# ---------------------------------------------------------------------------
+# Snapshot archive. A loadable line is one JSON object; poll_epoch comes from the path.
+def _json_struct(key: str, fields: list[str], kinds: dict[str, str]) -> str:
+    parts = []
+    for f in fields:
+        v = f"json_extract_string(line, '$.{key}.{f}')"
+        if kinds.get(f) == "DOUBLE":
+            v = (f"CASE WHEN json_type(line, '$.{key}.{f}') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') "
+                 f"THEN CAST({v} AS DOUBLE) END")
+        parts.append(f"'{f}': {v}")
+    return f"CASE WHEN json_type(line, '$.{key}') = 'OBJECT' THEN {{{', '.join(parts)}}} END"
+
+
+_DOUBLES = {f: "DOUBLE" for f in ("latitude", "longitude", "bearing", "speed")}
+_LOADABLE = "CASE WHEN line IS NOT NULL AND json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END"
+
+READ_SNAPSHOTS_SQL = f"""
+SELECT TRY_CAST(regexp_extract(path, 'poll_epoch=([0-9]+)', 1) AS BIGINT) AS poll_epoch,
+       CASE WHEN json_type(line, '$.timestamp') IN ('VARCHAR', 'BIGINT', 'UBIGINT')
+            THEN json_extract_string(line, '$.timestamp') END AS timestamp,
+       {_json_struct('trip', ['tripId', 'startTime', 'startDate', 'routeId'], {})} AS trip,
+       {_json_struct('position', ['latitude', 'longitude', 'bearing', 'speed'], _DOUBLES)} AS position,
+       {_json_struct('vehicle', ['id', 'licensePlate'], {})} AS vehicle
+FROM snapshot_lines WHERE {_LOADABLE}
+"""
+
+SNAPSHOT_LINE_REJECTS_SQL = f"""
+SELECT path, line, CASE WHEN line IS NULL OR regexp_matches(line, '^\\s*$') THEN 'empty' ELSE 'malformed' END AS reason
+FROM snapshot_lines WHERE NOT ({_LOADABLE})
+"""
+
+_AS_OF = "(SELECT max(modified_at) + INTERVAL 1 SECOND FROM snapshot_lines)"
+
+SELECT_SNAPSHOTS_SQL = f"""
+SELECT path, modified_at, count(*) AS lines FROM snapshot_lines
+WHERE modified_at >= {_AS_OF} - INTERVAL 1450 MINUTE AND modified_at < {_AS_OF}
+GROUP BY 1, 2
+"""
+
+DAILY_REALTIME_LOAD_SQL = READ_SNAPSHOTS_SQL.replace(
+    "FROM snapshot_lines WHERE",
+    f"FROM snapshot_lines WHERE modified_at >= {_AS_OF} - INTERVAL 1450 MINUTE AND modified_at < {_AS_OF} AND",
+)
+
+# Arrivals derived from the pings of the latest daily load, poll_epoch ignored.
+DAILY_MART_REFRESH_SQL = PUNCTUALITY_MART_SQL.replace("FROM vehicle_positions", f"FROM ({DAILY_REALTIME_LOAD_SQL})")
+
+# Every landed snapshot file loaded once: the same rows as the whole archive.
+STREAM_SNAPSHOT_LOAD_SQL = READ_SNAPSHOTS_SQL
+
+# Raw pings written as snapshots and read back: every row, unchanged.
+WRITE_SNAPSHOTS_SQL = "SELECT poll_epoch, timestamp, trip, position, vehicle FROM vehicle_positions"
+
+# ---------------------------------------------------------------------------
+# Merges at the default cutoff: the middle of the archive's poll range.
+_CUTOFF = "(SELECT (min(poll_epoch) + max(poll_epoch)) // 2 FROM vehicle_positions)"
+_STAGE_EARLY = STAGE_VEHICLE_POSITIONS_SQL.replace(
+    "FROM vehicle_positions)", f"FROM vehicle_positions WHERE poll_epoch < {_CUTOFF})")
+_STAGE_LATE = STAGE_VEHICLE_POSITIONS_SQL.replace(
+    "FROM vehicle_positions)", f"FROM vehicle_positions WHERE poll_epoch >= {_CUTOFF})")
+
+UPSERT_PINGS_SQL = f"""
+WITH t AS ({_STAGE_EARLY}), b AS ({_STAGE_LATE})
+SELECT * FROM b
+UNION ALL
+SELECT * FROM t WHERE NOT EXISTS (
+  SELECT 1 FROM b WHERE b.position_timestamp IS NOT DISTINCT FROM t.position_timestamp
+                    AND b.trip_id IS NOT DISTINCT FROM t.trip_id)
+"""
+
+_MART_EARLY = PUNCTUALITY_MART_SQL.replace(STAGE_VEHICLE_POSITIONS_SQL, _STAGE_EARLY)
+_MART_MERGED = PUNCTUALITY_MART_SQL.replace(STAGE_VEHICLE_POSITIONS_SQL, UPSERT_PINGS_SQL)
+
+UPSERT_ARRIVALS_SQL = f"""
+WITH t AS ({_MART_EARLY}), b AS ({_MART_MERGED})
+SELECT * FROM b
+UNION ALL
+SELECT * FROM t WHERE NOT EXISTS (
+  SELECT 1 FROM b WHERE b.position_timestamp IS NOT DISTINCT FROM t.position_timestamp
+                    AND b.trip_id IS NOT DISTINCT FROM t.trip_id AND b.stop_id IS NOT DISTINCT FROM t.stop_id)
+"""
+
+# ---------------------------------------------------------------------------
+# Timetable tables after refresh and replace; empty text reads back as null.
+TIMETABLE_REFRESH_SQL = """
+SELECT feed, NULLIF(trip_id, '') AS trip_id, NULLIF(arrival_time, '') AS arrival_time,
+       NULLIF(departure_time, '') AS departure_time, NULLIF(stop_id, '') AS stop_id, stop_sequence,
+       NULLIF(stop_headsign, '') AS stop_headsign, shape_dist_traveled
+FROM timetable_stop_times
+"""
+
+REPLACE_TIMETABLES_SQL = """
+SELECT feed, trip_id, arrival_time, departure_time, stop_id, stop_sequence, stop_headsign, shape_dist_traveled
+FROM timetable_stop_times WHERE feed <> 'feeder' OR stop_sequence % 2 = 0
+"""
+
+ARCHIVE_TIMETABLES_SQL = """
+SELECT feed, DATE '2026-05-04' AS version, NULLIF(stop_id, '') AS stop_id, NULLIF(stop_code, '') AS stop_code,
+       NULLIF(stop_name, '') AS stop_name, stop_lat, stop_lon
+FROM timetable_stops
+"""
