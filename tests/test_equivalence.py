@@ -75,3 +75,12 @@ def test_quality(tables):
            "validation")
     _check(tables, quality.timetable_quarantine(tables["st"], tables["stops"]), Q.TIMETABLE_QUARANTINE_SQL,
            "quarantine")
+
+
+def test_snapshot_lines(tables, spark, data_dir, request):
+    from transitlag.sources import snapshots
+
+    folder = os.path.join(data_dir, request.node.callspec.params["tables"])
+    lines = read_table(spark, folder, "snapshot_lines")
+    _check(tables, snapshots.read_snapshots(lines), Q.READ_SNAPSHOTS_SQL, "read snapshots")
+    _check(tables, snapshots.snapshot_line_rejects(lines), Q.SNAPSHOT_LINE_REJECTS_SQL, "rejects")

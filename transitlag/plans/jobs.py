@@ -295,7 +295,8 @@ def route_observation_rate(spark: SparkSession, folder: str, start_date=None, en
     if start_date is None or end_date is None:
         lo, hi = archive_days(raw)
         start_date, end_date = start_date or lo, end_date or hi
-    staged = pings.stage_pings(raw)
+    # Staged pings feed both the observed runs and the mart: stage once, into the shared folder.
+    staged, _ = cut_lineage(spark, pings.stage_pings(raw))
     mart = arrivals.punctuality_mart(staged, _stops(spark, folder), _stop_times(spark, folder))
     return quality.route_observation_rate(_trips(spark, folder), staged, mart, start_date, end_date)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 # Largest dimension (in rows) that a join may broadcast. The timetable
 # dimensions are bounded by the network's size, not by the ping volume; this
 # bound keeps a broadcast under roughly 100 MB even for wide call rows.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def shared_dir(spark: SparkSession) -> str:
