@@ -12,12 +12,13 @@ from transitlag.functions.clocks import (
     service_date,
 )
 from transitlag.functions.geo import distance_m
-from transitlag.functions.labels import hour_label, location_label, member_table_name
+from transitlag.functions.labels import hour_label, location_label, member_table_name, ping_json
 from transitlag.functions.timeutil import (
     delay_minutes,
     elapsed_minutes,
     epoch_seconds,
     epoch_to_instant,
+    hour_of_day,
     local_date,
     local_datetime,
 )
@@ -32,6 +33,8 @@ __all__ = [
     "hour_label",
     "location_label",
     "member_table_name",
+    "ping_json",
+    "hour_of_day",
     "delay_minutes",
     "elapsed_minutes",
     "epoch_seconds",

@@ -30,3 +30,11 @@ def member_table_name(member: Column | str, suffix: Column | str = "") -> Column
     """Table name for an archive member: ``stops.txt`` -> ``stops`` plus a feed suffix."""
     sfx = F.lit(suffix) if isinstance(suffix, str) else suffix
     return F.concat(F.regexp_replace(_col(member), r"\.txt$", ""), sfx)
+
+
+def ping_json(trip: Column | str = "trip", position: Column | str = "position", timestamp: Column | str = "timestamp",
+              vehicle: Column | str = "vehicle") -> Column:
+    """One ping as snapshot JSON text: camelCase keys, quoted epoch, unset fields omitted."""
+    return F.to_json(F.struct(_col(trip).alias("trip"), _col(position).alias("position"),
+                              _col(timestamp).cast("string").alias("timestamp"), _col(vehicle).alias("vehicle")),
+                     {"ignoreNullFields": "true"})

@@ -57,12 +57,25 @@ def _to_minute(t: Column) -> Column:
     return F.timestamp_add("SECOND", -F.second(t), t)
 
 
-def delay_minutes(actual: Column | str, planned: Column | str) -> Column:
-    """Signed delay counting minute boundaries crossed: 08:00:50 to 08:01:10 is 1."""
+def delay_minutes(actual: Column | str, planned: Column | str, mode: str = "boundary") -> Column:
+    """Signed delay in whole minutes, positive when late.
+
+    ``mode="boundary"`` counts minute boundaries crossed (08:00:50 to
+    08:01:10 is 1); ``mode="elapsed"`` truncates the elapsed time (it is 0).
+    """
+    if mode == "elapsed":
+        return elapsed_minutes(actual, planned)
+    if mode != "boundary":
+        raise ValueError(f"unknown delay mode {mode!r}")
     a, p = _col(actual), _col(planned)
     return F.timestamp_diff("MINUTE", _to_minute(p), _to_minute(a))
 
 
+def hour_of_day(t: Column | str) -> Column:
+    """Hour (0-23) of a local time."""
+    return F.hour(_col(t))
+
+
 def elapsed_minutes(actual: Column | str, planned: Column | str) -> Column:
     """Signed delay as whole elapsed minutes, truncated toward zero."""
     return F.timestamp_diff("MINUTE", _col(planned), _col(actual))

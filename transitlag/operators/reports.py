@@ -25,16 +25,23 @@ def _date(d: DateLike) -> Column:
     return F.lit(d if isinstance(d, dt.date) else dt.date.fromisoformat(d))
 
 
+def filter_date_range(mart: DataFrame, start_date: DateLike, end_date: DateLike) -> DataFrame:
+    """Rows with ``start_date <= position_date <= end_date``; prunes day partitions of a stored mart."""
+    return mart.filter(F.col("position_date").between(_date(start_date), _date(end_date)))
+
+
+def filter_routes(mart: DataFrame, routes: Iterable[str] | None) -> DataFrame:
+    """Rows whose ``route_id`` is in ``routes`` (exact text); all rows when ``routes`` is None."""
+    return mart if routes is None else mart.filter(F.col("route_id").isin(list(routes)))
+
+
 def mart_slice(mart: DataFrame, start_date: DateLike, end_date: DateLike, routes: Iterable[str] | None = None) -> DataFrame:
     """Mart rows with ``start_date <= position_date <= end_date`` and, when given, a route in ``routes``.
 
     On a mart stored partitioned by ``position_date`` the date predicate
     prunes partitions, so only the days in range are read.
     """
-    cond = F.col("position_date").between(_date(start_date), _date(end_date))
-    if routes is not None:
-        cond = cond & F.col("route_id").isin(list(routes))
-    return mart.filter(cond)
+    return filter_routes(filter_date_range(mart, start_date, end_date), routes)
 
 
 def with_delay(mart: DataFrame) -> DataFrame:

@@ -76,6 +76,26 @@ def with_last_sequence(calls: DataFrame) -> DataFrame:
     return calls.withColumn("max_stop_sequence", F.max("stop_sequence").over(Window.partitionBy("trip_id")))
 
 
+def exclude_first_stop(calls: DataFrame) -> DataFrame:
+    """Drop calls whose ``stop_sequence`` is literally 1 (a zero-based trip keeps its origin)."""
+    return calls.filter(F.col("stop_sequence") != 1)
+
+
+def exclude_last_stop(calls: DataFrame) -> DataFrame:
+    """Drop each trip's call at ``max_stop_sequence`` (from ``with_last_sequence``)."""
+    return calls.filter(F.col("stop_sequence") != F.col("max_stop_sequence"))
+
+
+def filter_service_hours(calls: DataFrame, start_hour: int = SERVICE_START_HOUR,
+                         end_hour: int = SERVICE_END_HOUR) -> DataFrame:
+    """Keep calls whose planned arrival hour, ``floor(seconds / 3600) mod 24``, is in ``[start_hour, end_hour)``.
+
+    A null or malformed arrival clock drops the call.
+    """
+    hour = F.floor(clock_seconds("arrival_time") / 3600) % 24
+    return calls.filter((hour >= start_hour) & (hour < end_hour))
+
+
 def eligible_calls(
     calls: DataFrame,
     start_hour: int = SERVICE_START_HOUR,
@@ -88,18 +108,10 @@ def eligible_calls(
     planned arrival hour, ``floor(seconds / 3600) mod 24``, falls outside
     ``[start_hour, end_hour)`` or cannot be parsed.
     """
-    secs = clock_seconds("arrival_time")
-    hour = F.floor(secs / 3600) % 24
-    return (
-        with_last_sequence(calls)
-        .withColumn("arrival_seconds", secs)
-        .filter(
-            (F.col("stop_sequence") != 1)
-            & (F.col("stop_sequence") != F.col("max_stop_sequence"))
-            & (hour >= start_hour)
-            & (hour < end_hour)
-        )
-        .select(*CALL_COLUMNS, "max_stop_sequence", "arrival_seconds")
+    kept = filter_service_hours(exclude_last_stop(exclude_first_stop(with_last_sequence(calls))), start_hour,
+                                end_hour)
+    return kept.withColumn("arrival_seconds", clock_seconds("arrival_time")).select(
+        *CALL_COLUMNS, "max_stop_sequence", "arrival_seconds"
     )
 
 

@@ -48,6 +48,12 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def materialize_table(df: DataFrame, path: str) -> DataFrame:
+    """Fully rebuild a derived table at ``path`` and return it read back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
