@@ -42,9 +42,6 @@ def test_lag_quantiles(spark, data_dir):
 
 def test_distinct_estimates(spark, data_dir):
     staged = pings.stage_pings(read_table(spark, os.path.join(data_dir, "sf0.01"), "vehicle_positions")).cache()
-    exact = {(r.position_date,): (r.t, r.v, r.n) for r in staged.filter("position_date IS NOT NULL")
-             .groupBy("position_date").agg({"trip_id": "count"}).selectExpr(
-                 "position_date", "0 AS t", "0 AS v", "0 AS n").collect()}
     rows = staged.filter("position_date IS NOT NULL").collect()
     trips, vehicles, count = defaultdict(set), defaultdict(set), defaultdict(int)
     for r in rows:
@@ -54,7 +51,7 @@ def test_distinct_estimates(spark, data_dir):
         if r.vehicle_id is not None:
             vehicles[r.position_date].add(r.vehicle_id)
     got = quality.approx_distinct_trips_per_day(staged).collect()
-    assert len(got) == len(exact)
+    assert len(got) == len(count)
     for r in got:
         assert r.pings == count[r.position_date]
         for est, true in ((r.trips, len(trips[r.position_date])), (r.vehicles, len(vehicles[r.position_date]))):

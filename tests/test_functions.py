@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from transitlag.functions import (clock_seconds, delay_minutes, distance_m, elapsed_minutes, hour_label, local_date,
                                   local_datetime, location_label, planned_datetime)
 
