@@ -367,11 +367,22 @@ LEFT JOIN est e ON e.trip_id = r.trip_id AND e.position_date = r.service_date
 GROUP BY 1, 2
 """
 
-SHARED_STOP_CONFLICTS_BASE_SQL = """
-SELECT stop_id, count(*) AS listings, list_sort(list_distinct(list(feed))) AS feeds,
-       count(DISTINCT CASE WHEN stop_lat IS NOT NULL AND stop_lon IS NOT NULL THEN (stop_lat, stop_lon) END)
-         AS positions
-FROM timetable_stops GROUP BY 1 HAVING count(*) >= 2
+_PAIR_DISTANCE = _DISTANCE.replace("p.latitude", "a.lat").replace("p.longitude", "a.lon") \
+    .replace("c.stop_lat", "b.lat").replace("c.stop_lon", "b.lon")
+
+# Stop ids listed twice or more; the largest separation over all pairs of their distinct positions.
+SHARED_STOP_CONFLICTS_SQL = f"""
+WITH listed AS (
+  SELECT stop_id, count(*) AS listings, list_sort(list_distinct(list(feed))) AS feeds
+  FROM timetable_stops GROUP BY 1 HAVING count(*) >= 2),
+pts AS (
+  SELECT DISTINCT stop_id, stop_lat AS lat, stop_lon AS lon FROM timetable_stops
+  WHERE stop_lat IS NOT NULL AND stop_lon IS NOT NULL AND stop_id IN (SELECT stop_id FROM listed)),
+spread AS (
+  SELECT a.stop_id, count(DISTINCT (a.lat, a.lon)) AS positions, max(coalesce({_PAIR_DISTANCE}, 0.0)) AS sep
+  FROM pts a JOIN pts b ON a.stop_id = b.stop_id GROUP BY 1)
+SELECT l.stop_id, l.listings, l.feeds, coalesce(s.positions, 0) AS positions, s.sep AS max_separation_m
+FROM listed l LEFT JOIN spread s ON l.stop_id = s.stop_id
 """
 
 # Per-route mean delay over the whole mart, with no date or route filter.
