@@ -78,7 +78,7 @@ def daily_realtime_load(spark: SparkSession, lines: DataFrame, tables: PipelineT
 def restage(spark: SparkSession, tables: PipelineTables) -> DataFrame:
     """Stage the whole raw table and merge it into the staged table; returns the staged table."""
     staged = pings.stage_pings(read_raw_pings(spark, tables.raw))
-    store.merge_into(spark, tables.staged, staged, PING_KEY, "position_date", STAGED_PINGS)
+    store.merge_into(spark, tables.staged, staged, PING_KEY, "position_date", STAGED_PINGS, ["trip_id"])
     return store.read_table(spark, tables.staged, STAGED_PINGS)
 
 

@@ -77,7 +77,7 @@ def flatten_pings(spark: SparkSession, folder: str) -> DataFrame:
 def stage_vehicle_positions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Stage all raw pings and merge them into the staged table (day-partitioned)."""
     target = target or f"{new_workspace(spark, 'staged')}/staged_pings"
-    store.merge_into(spark, target, _staged(spark, folder), PING_KEY, "position_date", STAGED_PINGS)
+    store.merge_into(spark, target, _staged(spark, folder), PING_KEY, "position_date", STAGED_PINGS, ["trip_id"])
     return store.read_table(spark, target, STAGED_PINGS)
 
 
@@ -319,9 +319,9 @@ def upsert_pings(spark: SparkSession, folder: str, cutoff: int | None = None, ta
     c = _cutoff(raw, cutoff)
     target = target or f"{new_workspace(spark, 'staged')}/staged_pings"
     store.merge_into(spark, target, pings.stage_pings(raw.filter(F.col("poll_epoch") < c)), PING_KEY,
-                     "position_date", STAGED_PINGS)
+                     "position_date", STAGED_PINGS, ["trip_id"])
     store.merge_into(spark, target, pings.stage_pings(raw.filter(F.col("poll_epoch") >= c)), PING_KEY,
-                     "position_date", STAGED_PINGS)
+                     "position_date", STAGED_PINGS, ["trip_id"])
     return store.read_table(spark, target, STAGED_PINGS)
 
 

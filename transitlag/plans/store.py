@@ -60,17 +60,21 @@ def write_partitioned(
     partition_col: str,
     cluster_cols: Sequence[str] = (),
     replace_all: bool = False,
+    spread_cols: Sequence[str] = ("position_timestamp",),
 ) -> None:
     """Write ``df`` partitioned by ``partition_col`` and sorted by ``cluster_cols`` within each file.
 
-    Rows are range-partitioned on the partition column and the cluster
-    columns, so one day is spread over several tasks (a hot day or route does
-    not land in a single task) while every file stays sorted by route, which
-    lets Parquet min/max statistics skip row groups on route filters.
-    Only partitions present in ``df`` are replaced unless ``replace_all``.
+    Rows are range-partitioned on the partition column, the cluster columns
+    and the finer ``spread_cols``. A day therefore spreads over many tasks,
+    and so does a single hot route or trip, since a range can split between
+    two report times of one trip. Every file stays sorted by the cluster
+    columns, which lets Parquet min/max statistics skip row groups on route
+    filters. Only partitions present in ``df`` are replaced unless
+    ``replace_all``.
     """
-    order = [partition_col, *cluster_cols]
-    out = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    spread = [c for c in spread_cols if c in df.columns and c != partition_col and c not in cluster_cols]
+    key = [partition_col, *cluster_cols, *spread]
+    out = df.repartitionByRange(*key).sortWithinPartitions(*key)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
