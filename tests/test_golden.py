@@ -76,3 +76,16 @@ def test_null_coordinates_never_win(spark):
     only_null = arrivals.punctuality_mart(pings.stage_pings(golden.raw_pings(spark, rows[:1])), golden.stops(spark),
                                           golden.stop_times(spark))
     assert only_null.count() == 0
+
+
+def test_mart_independent_of_session_zone(spark):
+    prev = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        _, mart = _mart(spark)
+        got = sorted((r.trip_id, r.stop_id, r.actual_arrival_time.strftime("%H:%M:%S"),
+                      r.planned_arrival_time.strftime("%H:%M:%S"), r.delay)
+                     for r in reports.with_delay(mart).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", prev)
+    assert got == sorted((t, s, a, p, d) for t, _, s, _, a, p, _, _, d in golden.EXPECTED_MART)
