@@ -433,6 +433,13 @@ SELECT path, line, CASE WHEN line IS NULL OR regexp_matches(line, '^\\s*$') THEN
 FROM snapshot_lines WHERE NOT ({_LOADABLE})
 """
 
+# Both loads read back together: every loadable line, with its top-level occupancyStatus text when present.
+APPEND_RAW_PINGS_SQL = READ_SNAPSHOTS_SQL.replace(
+    "AS vehicle\nFROM snapshot_lines",
+    "AS vehicle,\n       CASE WHEN json_type(line, '$.occupancyStatus') IN ('OBJECT', 'ARRAY') "
+    "THEN json_extract(line, '$.occupancyStatus')::VARCHAR "
+    "ELSE json_extract_string(line, '$.occupancyStatus') END AS occupancyStatus\nFROM snapshot_lines")
+
 _AS_OF = "(SELECT max(modified_at) + INTERVAL 1 SECOND FROM snapshot_lines)"
 
 SELECT_SNAPSHOTS_SQL = f"""
