@@ -1,0 +1 @@
+"""DataFrame operators: staging, timetable dimensions, arrivals, reports and quality checks."""

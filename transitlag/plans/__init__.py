@@ -1,0 +1 @@
+"""Stored tables, the daily batch pipeline and jobs over a dataset folder."""

@@ -1,0 +1 @@
+"""Readers and writers for payload files, the snapshot archive and timetable archives."""
