@@ -59,3 +59,22 @@ def test_labels(spark):
     assert [r[0] for r in df.select(hour_label("h")).collect()] == ["12 AM", "05 AM", "12 PM", "10 PM", None]
     df = spark.createDataFrame([(3.11, 101.6), (None, 1.0)], "a double, b double")
     assert [r[0] for r in df.select(location_label("a", "b")).collect()] == ["3.11,101.6", None]
+
+
+def test_delay_modes_hour_and_ping_json(spark):
+    import json
+
+    from pyspark.sql import functions as F
+
+    from transitlag.functions import hour_of_day, ping_json
+
+    df = spark.createDataFrame([(dt.datetime(2026, 1, 1, 8, 1, 10), dt.datetime(2026, 1, 1, 8, 0, 50))],
+                               "a timestamp_ntz, p timestamp_ntz")
+    r = df.select(delay_minutes("a", "p", "boundary"), delay_minutes("a", "p", "elapsed"), hour_of_day("a")).first()
+    assert tuple(r) == (1, 0, 8)
+    # A made-up ping with unset fields, which the JSON text must omit.
+    ping = spark.createDataFrame([("1774224370", "A", None, 3.11)], "ts string, trip string, route string, lat double")
+    text = ping.select(ping_json(F.struct(F.col("trip").alias("tripId"), F.col("route").alias("routeId")),
+                                 F.struct(F.col("lat").alias("latitude")), "ts", F.lit(None).cast("struct<id:string>"))
+                       ).first()[0]
+    assert json.loads(text) == {"trip": {"tripId": "A"}, "position": {"latitude": 3.11}, "timestamp": "1774224370"}
