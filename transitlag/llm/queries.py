@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlag.inputs import read_table
+from transitlag.llm.bpe import encode_documents
 from transitlag.llm.mixing import mix_sources
 from transitlag.llm.quality import judge_quality
+from transitlag.llm.token_files import token_stream
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,3 +28,20 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "character_distance", "word_distance",
     )
+
+
+def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    coded = encode_documents(read_table(spark, folder, "documents"), path)
+    return coded.select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def token_archive(spark: SparkSession, folder: str, tokenizers: str | None = None, end_id: int = 2) -> DataFrame:
+    """Where every document lies in the stream of all token ids, read back from compressed files."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    stream = token_stream(read_table(spark, folder, "documents"), path, end_id)
+    return stream.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
