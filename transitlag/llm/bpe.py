@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Characters with Unicode's White_Space property, for use in a pattern's set.
-SPACE = r"\t-\r \x85\xa0  -     　"
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Characters handled at once, and the longest run of them without a space that is encoded whole.
 STRETCH, RUN = 1 << 16, 1 << 12
 #: Different words whose ids a task remembers.
@@ -76,6 +76,7 @@ class Encoder(dict):
         self.split_special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         # With word ends, spaces leave no trace; else they belong to the word that follows.
         self.spaces_vanish = bool(spec["model"].get("end_of_word_suffix"))
+        self.unusual = re.compile(r"[\x1c-\x1f]" if self.spaces_vanish else r"[\0\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u3000]| [ \n]|\n[ \n]")
         self.words = re.compile(f"[^{SPACE}]+" if self.spaces_vanish else f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
         self.word_end = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
 
@@ -91,11 +92,18 @@ class Encoder(dict):
         for word, code in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
             self[word] = array("I", code.ids).tobytes()
 
+    def split(self, text: str) -> list[str]:
+        """The text's words, with the spaces before them where those count."""
+        if self.unusual.search(text):
+            return self.words.findall(text)
+        # The same by faster means, for texts with single spaces and line feeds alone.
+        return text.split() if self.spaces_vanish else text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text. Give texts in small groups; each is held with its ids."""
         if len(self) >= REMEMBERED:
             self.clear()
-        found = [self.words.findall(t) if len(t) <= STRETCH else None for t in texts]
+        found = [self.split(t) if len(t) <= STRETCH else None for t in texts]
         self.learn(set().union(*filter(None, found)))
         return [b"".join(self.stream(t) if ws is None else map(self.__getitem__, ws)) for t, ws in zip(texts, found)]
 
@@ -110,7 +118,7 @@ class Encoder(dict):
                 for word in self.words.finditer(stretch):
                     yield from self.run(word[0]) if len(word[0]) > RUN else [self[word[0]]]
             else:
-                words = self.words.findall(stretch)
+                words = self.split(stretch)
                 self.learn(set(words))
                 yield b"".join(map(self.__getitem__, words))
 

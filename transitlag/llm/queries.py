@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from transitlag.inputs import read_table
 from transitlag.llm.bpe import encode_documents
 from transitlag.llm.mixing import mix_sources
+from transitlag.llm.passages import remove_repeated_passages
 from transitlag.llm.quality import judge_quality
+from transitlag.llm.simhash import near_duplicates
 from transitlag.llm.token_files import token_stream
 
 
@@ -45,3 +47,16 @@ def token_archive(spark: SparkSession, folder: str, tokenizers: str | None = Non
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     stream = token_stream(read_table(spark, folder, "documents"), path, end_id)
     return stream.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint and the group of near-duplicates it belongs to."""
+    groups = near_duplicates(read_table(spark, folder, "documents"), shingle=3, max_distance=3)
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats passages found elsewhere, and a digest of what is left."""
+    left = remove_repeated_passages(read_table(spark, folder, "documents"), window=35)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
