@@ -33,6 +33,17 @@ STRETCH, RUN = 1 << 16, 1 << 12
 REMEMBERED = 600_000
 
 
+#: How byte-level tokenizers split a text into words.
+BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def byte_alphabet() -> dict[str, int]:
+    """The character that stands for each byte: printable Latin-1 for itself, the rest from U+0100 on."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
 def sufficient_lookahead(merges: Iterable[tuple[str, str]]) -> int:
     """Symbols beyond a token's end after which no later text can change it.
 
@@ -80,6 +91,22 @@ class Encoder(dict):
         self.words = re.compile(f"[^{SPACE}]+" if self.spaces_vanish else f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
         self.word_end = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
 
+        self.direct = self._direct(spec, special)
+
+    @staticmethod
+    def _direct(spec: dict, special: dict[str, int]):
+        """A faster encoder with equal results, for the plain byte-level kind whose ids follow its merges; else None."""
+        before, vocabulary = spec["pre_tokenizer"], spec["model"]["vocab"]
+        made = [vocabulary[a + b] for a, b in (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])]
+        plain = before["type"] == "ByteLevel" and before["use_regex"] and not before["add_prefix_space"] and not spec["normalizer"]
+        if not plain or made != sorted(made):
+            return None
+        import tiktoken
+
+        byte = byte_alphabet()
+        ranks = {bytes(byte[c] for c in t): i for t, i in vocabulary.items() if t not in special}
+        return tiktoken.Encoding("direct", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens=special)
+
     def __missing__(self, word: str) -> bytes:
         if len(word) > RUN:
             return b"".join(self.run(word))
@@ -101,6 +128,9 @@ class Encoder(dict):
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text. Give texts in small groups; each is held with its ids."""
+        if self.direct:
+            whole = lambda t: np.asarray(self.direct.encode_to_numpy(t, allowed_special="all"), "<u4").tobytes()
+            return [whole(t) if len(t) <= STRETCH else b"".join(self.stream(t)) for t in texts]
         if len(self) >= REMEMBERED:
             self.clear()
         found = [self.split(t) if len(t) <= STRETCH else None for t in texts]
@@ -181,13 +211,10 @@ class Decoder:
         tokens = [""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
             tokens[i] = token
-        self.bytes_of = None
         if library.decoder is None:  # tokens are shown as they are, with a space between
             self.pieces = tokens
         else:
-            # The byte-level alphabet: printable Latin-1 stands for itself, other bytes follow from U+0100.
-            shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-            byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
+            byte = byte_alphabet()
             self.pieces = [bytes(byte[c] for c in t) if all(c in byte for c in t) else t.encode() for t in tokens]
 
     def stream(self, ids: Iterable[bytes]) -> Iterator[str]:

@@ -178,14 +178,16 @@ def _remove_windows(window: int):
     """Removes the words of recurring windows from a shard's documents."""
     def work(table: pa.Table) -> pa.Table:
         docs = _shard(table)
-        recurring = np.unique(table.column("window").drop_null().to_numpy()).view(np.uint64)
+        recurring = np.unique(table.column("window").drop_null().to_numpy().view(np.uint64))
         sizes, removed, kept = [], [], []
         for text in docs.column("text"):
             words = text.as_py().split()
             gone = np.zeros(len(words), bool)
             if len(words) >= window and len(recurring):
                 edges = np.zeros(len(words) + 1, np.int64)
-                starts = np.flatnonzero(np.isin(_rolling(_codes(words), window), recurring))
+                hashes = _rolling(_codes(words), window)
+                place = np.minimum(np.searchsorted(recurring, hashes), len(recurring) - 1)
+                starts = np.flatnonzero(recurring[place] == hashes)
                 edges[starts] += 1
                 edges[starts + window] -= 1
                 gone = np.cumsum(edges[:-1]) > 0

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from transitlag.inputs import read_table
 from transitlag.llm.bpe import encode_documents
+from transitlag.llm.captures import archived_captures
 from transitlag.llm.mixing import mix_sources
 from transitlag.llm.passages import remove_repeated_passages
 from transitlag.llm.quality import judge_quality
@@ -60,3 +61,9 @@ def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats passages found elsewhere, and a digest of what is left."""
     left = remove_repeated_passages(read_table(spark, folder, "documents"), window=35)
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as its record in a web archive says, in the order of the merged capture index."""
+    captures = archived_captures(read_table(spark, folder, "pages"))
+    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
