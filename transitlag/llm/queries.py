@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from transitlag.inputs import read_table
 from transitlag.llm.bpe import encode_documents
 from transitlag.llm.captures import archived_captures
+from transitlag.llm.lines import remove_repeated_lines
 from transitlag.llm.mixing import mix_sources
 from transitlag.llm.passages import remove_repeated_passages
 from transitlag.llm.quality import judge_quality
+from transitlag.llm.search import search
 from transitlag.llm.simhash import near_duplicates
 from transitlag.llm.token_files import token_stream
 
@@ -67,3 +69,16 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as its record in a web archive says, in the order of the merged capture index."""
     captures = archived_captures(read_table(spark, folder, "pages"))
     return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
+
+
+def line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one, exactly or but for two edits."""
+    left = remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return left.select("row.doc_id", "n_lines", "n_removed", "text")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match each document whose id is divisible by 100, by all its words."""
+    docs = read_table(spark, folder, "documents")
+    queries = docs.where(F.col("doc_id") % 100 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return search(docs, queries, k=10)
