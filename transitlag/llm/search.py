@@ -134,7 +134,8 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     asked = asked.mapInArrow(words, "query_id long, asked long, times long").join(held, F.col("asked") == F.col("term"))
     weight = F.log(1 + (size - F.col("df") + 0.5) / (F.col("df") + 0.5)) * F.col("times")
     asked = asked.groupBy("query_id").agg(F.collect_list("term").alias("terms"), F.collect_list(weight).alias("weights"))
-    files = cut_lineage(spark, asked)[0].inputFiles()
+    # Every shard reads all queries, so they lie in few files.
+    files = cut_lineage(spark, asked.repartition(1 + queries.count() // 50_000))[0].inputFiles()
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import pyarrow.parquet as pq
