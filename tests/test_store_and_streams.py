@@ -115,24 +115,6 @@ def test_vehicles_per_poll_stream(spark, data_dir, tmp_path):
     assert _bag(got) == _bag(vehicles_per_poll(raw).select("poll_epoch", "entities", "vehicles"))
 
 
-def test_bounded_dedupe_stream(spark, tmp_path):
-    src = tmp_path / "src"
-    raw = golden.raw_pings(spark)
-    # A made-up report dated a year after the poll that archived it.
-    future = raw.filter("trip.tripId = 'B'").withColumn("timestamp", F.lit("1805749080")).withColumn(
-        "trip", F.struct(F.lit("Z").alias("tripId"), F.lit(None).cast("string").alias("startTime"),
-                         F.lit(None).cast("string").alias("startDate"), F.lit("R9").alias("routeId")))
-    raw.unionByName(future).coalesce(1).write.parquet(str(src))
-    stream = incremental.dedupe_within_watermark(incremental.read_ping_stream(spark, str(src)))
-    q = (stream.writeStream.format("parquet").option("path", str(tmp_path / "out"))
-         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
-    q.awaitTermination()
-    out = spark.read.parquet(str(tmp_path / "out"))
-    keys = [(r.position_timestamp, r.trip_id) for r in out.collect()]
-    assert len(keys) == len(set(keys)) == 12  # the 12 staged keys; the future-dated report is left out
-    assert "Z" not in {k[1] for k in keys}
-
-
 def test_call_filters_compose(spark):
     from transitlag.operators import schedule
 

@@ -29,9 +29,17 @@ def epoch_seconds(text: Column | str) -> Column:
     return _col(text).cast("string").try_cast("bigint")
 
 
+# Epoch seconds of the years 1 to 9999, less a day at either end for any zone's offset.
+FIRST_EPOCH, LAST_EPOCH = -62_135_510_400, 253_402_214_400
+
+
 def epoch_to_instant(epoch: Column | str) -> Column:
-    """Epoch seconds to a ``TIMESTAMP`` instant."""
-    return F.timestamp_seconds(_col(epoch))
+    """Epoch seconds to a ``TIMESTAMP`` instant.
+
+    Null outside the years 1 to 9999. Such epochs come from clocks that count
+    milliseconds or microseconds; most readers cannot hold the dates they give.
+    """
+    return F.timestamp_seconds(F.when(_col(epoch).between(FIRST_EPOCH, LAST_EPOCH), _col(epoch)))
 
 
 def local_datetime(epoch: Column | str, tz: str = DEFAULT_TIMEZONE) -> Column:
@@ -43,7 +51,7 @@ def local_datetime(epoch: Column | str, tz: str = DEFAULT_TIMEZONE) -> Column:
     never enters. This is several times cheaper per row than
     ``convert_timezone``, which resolves its zones on every row.
     """
-    shifted = F.from_utc_timestamp(F.timestamp_seconds(_col(epoch)), tz)
+    shifted = F.from_utc_timestamp(epoch_to_instant(epoch), tz)
     return F.timestamp_add("MICROSECOND", F.unix_micros(shifted), _epoch_ntz())
 
 

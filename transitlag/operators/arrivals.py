@@ -130,7 +130,8 @@ def dedupe_arrivals(rows: DataFrame) -> DataFrame:
     ``WindowGroupLimit`` before the shuffle, like the ranking above.
     """
     order = [F.col(c).asc_nulls_last() for c in ARRIVAL_SURVIVOR_ORDER]
-    w = Window.partitionBy(*ARRIVAL_KEY).orderBy(*order)
+    # The day follows from the report time; with it in the key, day filters pass below the window.
+    w = Window.partitionBy(*ARRIVAL_KEY, "position_date").orderBy(*order)
     return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*MART_COLUMNS)
 
 

@@ -59,7 +59,9 @@ def dedupe_pings(flat: DataFrame) -> DataFrame:
     second, say) is cut to one row per task before it meets in one place.
     """
     order = [F.col(c).asc_nulls_last() for c in SURVIVOR_ORDER]
-    w = Window.partitionBy(*PING_KEY).orderBy(*order)
+    # The day follows from the report time. As part of the key it changes no
+    # result and lets a filter on days pass below the window, down to the scan.
+    w = Window.partitionBy(*PING_KEY, "position_date").orderBy(*order)
     return flat.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*STAGED_COLUMNS)
 
 

@@ -295,7 +295,9 @@ def scheduled_runs(trips: DataFrame, start_date: DateLike, end_date: DateLike) -
     rule = F.lit(False)
     for service, weekdays in SERVICE_WEEKDAYS.items():
         rule = rule | ((F.col("service_id") == service) & iso.isin(weekdays))
-    return runs.filter(rule).drop("service_id")
+    # A reversed range would be counted backwards; it holds no date.
+    in_range = F.col("service_date").between(F.lit(_date(start_date)), F.lit(_date(end_date)))
+    return runs.filter(rule & in_range).drop("service_id")
 
 
 def unobserved_trip_runs(trips: DataFrame, staged: DataFrame, start_date: DateLike, end_date: DateLike) -> DataFrame:

@@ -48,12 +48,6 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def materialize_table(df: DataFrame, path: str) -> DataFrame:
-    """Fully rebuild a derived table at ``path`` and return it read back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def write_partitioned(
     df: DataFrame,
     path: str,
@@ -134,6 +128,7 @@ def merge_into(
 
     Default (upsert): a batch row replaces the stored row with the same key
     (keys compare null-safely) and other stored rows stay; nothing is deleted.
+    Partitions that the batch does not change are not written.
 
     With ``replace_partitions`` (a collection of partition values), those
     partitions are replaced wholesale by the batch's rows, and any of them for
@@ -157,8 +152,13 @@ def merge_into(
             in_touched = F.col(partition_col).isin(non_null) if non_null else F.lit(False)
             if None in touched:
                 in_touched = in_touched | F.col(partition_col).isNull()
-            keep = _null_safe_anti(existing.filter(in_touched), batch, keys)
-            merged = keep.unionByName(batch)
+            existing = existing.filter(in_touched)
+            # Days on which every row of the batch is stored already stay as they are.
+            touched = {r[0] for r in batch.exceptAll(existing).select(partition_col).distinct().collect()}
+            changed = F.col(partition_col).isin([v for v in touched if v is not None])
+            changed = F.coalesce(changed, F.lit(None in touched))
+            batch = batch.filter(changed)
+            merged = _null_safe_anti(existing.filter(changed), batch, keys).unionByName(batch)
         else:
             merged = batch
     copies = [batch_copy]

@@ -137,9 +137,10 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType | No
     """A headed CSV read by column name; declared columns are cast, the rest stay text.
 
     Empty text becomes null; columns named in ``schema`` but absent from the
-    header come back null; unnamed columns are dropped.
+    header come back null; unnamed columns are dropped. Files read together
+    must have the same header; one that differs raises an error.
     """
-    df = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    df = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").option("enforceSchema", "false").csv(path)
     named = [c for c in df.columns if c.strip() and not (c.startswith("_c") and c[2:].isdigit())]
     out = []
     declared = {f.name: f.dataType for f in schema.fields} if schema is not None else {}
