@@ -49,19 +49,22 @@ def within(a: str, b: str, most: int) -> bool:
         a, b = b, a
     if len(b) - len(a) > most:
         return False
-    if len(a) <= most:  # a common start changes nothing and lets the band begin inside the line
+    same = 0
+    while same < len(a) and a[same : same + 32] == b[same : same + 32]:
+        same += 32
+    a, b = a[same:], b[same:]  # a common start changes nothing
+    if len(a) <= most:  # nor does a new one, which lets the band begin inside the line
         a, b = "=" * most + "=" + a, "=" * most + "=" + b
-    places: dict[str, int] = {}
-    for i, c in enumerate(a):
-        places[c] = places.get(c, 0) | 1 << i
     # Bit k stands for row j - most + k: vertical differences of +1 and -1 inside the band.
     width = 2 * most + 1
     full, up, down = (1 << width + 1) - 1, (1 << width + 1) - 1 ^ (1 << most) - 1, 0
     score = most  # of the band's lowest row, which starts at row `most`
     for j, c in enumerate(b):
         row = j - most
-        here = places.get(c, 0)
-        equal = (here >> row if row >= 0 else here << -row) & full
+        equal = 0
+        for i in range(max(row, 0), min(row + width + 1, len(a))):
+            if a[i] == c:
+                equal |= 1 << i - row
         diagonal = (((equal & up) + up) ^ up) | equal | down
         right, left = down | ~(diagonal | up), diagonal & up
         if j + most < len(a):
@@ -69,6 +72,8 @@ def within(a: str, b: str, most: int) -> bool:
         else:  # the last row of `a` has entered the band and moves up in it
             bit = len(a) - 1 - row
             score += (right >> bit & 1) - (left >> bit & 1)
+        if score > 3 * most:  # the last columns lower it by one each, and there are at most twice `most`
+            return False
         up, down = (left | ~(diagonal >> 1 | right)) & full, diagonal >> 1 & right & full
     return score <= most
 
