@@ -52,6 +52,8 @@ def within(a: str, b: str, most: int) -> bool:
     same = 0
     while same < len(a) and a[same : same + 32] == b[same : same + 32]:
         same += 32
+    while same < len(a) and a[same] == b[same]:
+        same += 1
     a, b = a[same:], b[same:]  # a common start changes nothing
     if len(a) <= most:  # nor does a new one, which lets the band begin inside the line
         a, b = "=" * most + "=" + a, "=" * most + "=" + b
