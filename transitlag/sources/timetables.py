@@ -138,9 +138,13 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType | No
 
     Empty text becomes null; columns named in ``schema`` but absent from the
     header come back null; unnamed columns are dropped. Files read together
-    must have the same header; one that differs raises an error.
+    must have the same header; one that differs raises an error, unless a column
+    is unnamed: Spark then cannot compare headers.
     """
-    df = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").option("enforceSchema", "false").csv(path)
+    reader = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false")
+    df = reader.csv(path)
+    if not any(c.startswith("_c") and c[2:].isdigit() for c in df.columns):
+        df = reader.option("enforceSchema", "false").csv(path)
     named = [c for c in df.columns if c.strip() and not (c.startswith("_c") and c[2:].isdigit())]
     out = []
     declared = {f.name: f.dataType for f in schema.fields} if schema is not None else {}
