@@ -161,6 +161,22 @@ def test_edit_distance_and_segments():
             assert any((o, i, long[at : at + n]) in held for o, i, at, n in lines.probes(len(long), most))
 
 
+def test_near_lines_are_all_pairs_within_the_edits(spark):
+    pick = random.Random(5)
+    base = "".join(pick.choice("abcdé中😀 ") for _ in range(30))
+    found = {base, "ab", ""}
+    while len(found) < 120:  # a chain of edits, so lines are near, almost near and far
+        line = list(pick.choice(sorted(x for x in found if len(x) > 20)))
+        at = pick.randrange(len(line))
+        line[at : at + pick.randrange(2)] = pick.choice(["", "x", "yz"])
+        found.add("".join(line))
+    table = [(xxhash.xxh3_64_intdigest(x) >> 1, x) for x in sorted(found)]
+    got = lines.near_lines(spark.createDataFrame([*table, table[3], (7, None)], "line long, text string")).collect()
+    want = [(min(a, b), max(a, b)) for i, (a, x) in enumerate(table) for b, y in table[:i] if len(x) > 2 < len(y) and lines.within(x, y, 2)]
+    assert len(want) > 50
+    assert bag(got) == bag(want)
+
+
 def test_later_lines_go(spark):
     a, near, other = "the first line of some length", "the first lime of some length!", "another line that is long enough"
     docs = [(1, f"{a}\nshort\n{a}"), (2, f"{near}\n{other}\nshort"), (3, other), (4, None), (None, a), (5, "")]

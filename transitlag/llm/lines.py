@@ -80,40 +80,51 @@ def within(a: str, b: str, most: int) -> bool:
     return score <= most
 
 
-def _substring_keys(lines: DataFrame, max_edits: int) -> DataFrame:
-    """``(key, line, probe)``: hashes of every line's segments, and of its substrings that may match another's."""
+def _substring_keys(lines: DataFrame, max_edits: int, probing: bool) -> DataFrame:
+    """``(key, line, odd)``: hashes of every line's segments or, if ``probing``, of its substrings that may match another's.
+
+    Bit k of ``odd`` tells whether characters with code k, modulo 64, occur an odd
+    number of times. One edit changes two bits at most.
+    """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from functools import lru_cache
 
         import xxhash
 
-        plan = lru_cache(1 << 14)(lambda n: [(n, i, at, size, False) for i, (at, size) in enumerate(segments(n, max_edits + 1))]
-                                  + [(*p, True) for p in probes(n, max_edits)])
+        @lru_cache(1 << 14)
+        def plan(n: int) -> list[tuple[int, int, int]]:
+            parts = probes(n, max_edits) if probing else ((n, i, at, size) for i, (at, size) in enumerate(segments(n, max_edits + 1)))
+            return [(length * (max_edits + 1) + i, at, at + size) for length, i, at, size in parts]
+
         for batch in batches:
-            keys, owners, kinds, seen = [], [], [], set()
-            for line, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if line in seen:
-                    continue
-                seen.add(line)
-                for length, i, at, size, probe in plan(len(text)):
-                    keys.append(xxhash.xxh3_64_intdigest(text[at : at + size], length * (max_edits + 1) + i))
-                    owners.append(line)
-                    kinds.append(probe)
+            texts = dict(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+            if not texts:
+                continue
+            keys = [xxhash.xxh3_64_intdigest(t[a:b], seed) for t in texts.values() for seed, a, b in plan(len(t))]
+            sizes = np.fromiter(map(len, texts.values()), np.int64, len(texts))
+            codes = np.frombuffer("".join(texts.values()).encode("utf-32-le"), "<u4")
+            odd = np.bitwise_xor.reduceat(np.uint64(1) << (codes & 63).astype(np.uint64), np.cumsum(sizes) - sizes)
+            times = [len(plan(n)) for n in sizes.tolist()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.array(keys, np.uint64).view(np.int64)), pa.array(owners, pa.int64()), pa.array(kinds, pa.bool_())], ["key", "line", "probe"])
+                [pa.array(np.array(keys, np.uint64).view(np.int64)), pa.array(np.repeat(np.fromiter(texts, np.int64, len(texts)), times)),
+                 pa.array(np.repeat(odd.view(np.int64), times))], ["key", "line", "odd"])
 
-    return lines.select("line", "text").mapInArrow(work, "key long, line long, probe boolean")
+    return lines.select("line", "text").where("text != ''").mapInArrow(work, "key long, line long, odd long")
 
 
 def near_lines(lines: DataFrame, max_edits: int = 2) -> DataFrame:
     """Pairs ``(a, b)`` of different lines within ``max_edits`` edits, ``a < b``.
 
-    ``lines`` has ``(line, text)``, the text's hash and the text; repeats do no harm.
+    ``lines`` has ``(line, text)``, the text's hash and the text; repeats do no
+    harm. Empty lines are passed over. Lines that share a segment but differ in
+    too many character counts are told apart inside the join, so a large group of
+    similar lines doesn't produce all its pairs.
     """
-    keys = _substring_keys(lines, max_edits)
-    held = keys.where("NOT probe").select("key", F.col("line").alias("a"))
-    asked = keys.where("probe").select("key", F.col("line").alias("b"))
-    met = held.join(asked, "key").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    held = _substring_keys(lines, max_edits, False).select("key", F.col("line").alias("a"), F.col("odd").alias("odd_a"))
+    asked = _substring_keys(lines, max_edits, True).select("key", F.col("line").alias("b"), F.col("odd").alias("odd_b"))
+    alike = F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 2 * max_edits
+    met = held.join(asked, (held["key"] == asked["key"]) & (F.col("a") != F.col("b")) & alike)
+    met = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     met, _ = cut_lineage(lines.sparkSession, met)
     wanted, _ = cut_lineage(lines.sparkSession, met.select(F.explode(F.array("a", "b")).alias("line")).distinct())
     texts = lines.join(wanted, "line").groupBy("line").agg(F.first("text").alias("text"))
