@@ -171,6 +171,20 @@ SELECT stop_lat, stop_lon, CAST(stop_lat AS VARCHAR) || ',' || CAST(stop_lon AS
 FROM ({_WEEK}) GROUP BY 1, 2
 """
 
+DASHBOARD_REPORTS_SQL = f"""
+WITH week AS (SELECT *, hour(planned_arrival_time) AS hour FROM ({_WEEK}))
+SELECT 'average' AS report, NULL AS hour, NULL AS route_id, NULL AS stop_lat, NULL AS stop_lon,
+       avg(delay) AS avg_delay, CAST(sum(delay) AS BIGINT) AS total_delay, count(*) AS arrivals FROM week
+UNION ALL
+SELECT 'hour', hour, NULL, NULL, NULL, avg(delay), CAST(sum(delay) AS BIGINT), count(*)
+FROM week WHERE hour IS NOT NULL GROUP BY hour
+UNION ALL
+SELECT 'route', NULL, route_id, NULL, NULL, avg(delay), CAST(sum(delay) AS BIGINT), count(*) FROM week GROUP BY route_id
+UNION ALL
+SELECT 'location', NULL, NULL, stop_lat, stop_lon, avg(delay), CAST(sum(delay) AS BIGINT), count(*)
+FROM week GROUP BY stop_lat, stop_lon
+"""
+
 MOST_DELAYED_ROUTES_SQL = f"""
 SELECT row_number() OVER (ORDER BY avg_delay DESC NULLS LAST, route_id ASC NULLS LAST) AS rank,
        route_id, avg_delay, arrivals

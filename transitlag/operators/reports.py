@@ -25,9 +25,16 @@ def _date(d: DateLike) -> Column:
     return F.lit(d if isinstance(d, dt.date) else dt.date.fromisoformat(d))
 
 
-def filter_date_range(mart: DataFrame, start_date: DateLike, end_date: DateLike) -> DataFrame:
-    """Rows with ``start_date <= position_date <= end_date``; prunes day partitions of a stored mart."""
-    return mart.filter(F.col("position_date").between(_date(start_date), _date(end_date)))
+def filter_date_range(mart: DataFrame, start_date: DateLike | None, end_date: DateLike | None) -> DataFrame:
+    """Rows with ``start_date <= position_date <= end_date``; prunes day partitions of a stored mart.
+
+    None leaves that side open.
+    """
+    if start_date is not None:
+        mart = mart.filter(F.col("position_date") >= _date(start_date))
+    if end_date is not None:
+        mart = mart.filter(F.col("position_date") <= _date(end_date))
+    return mart
 
 
 def filter_routes(mart: DataFrame, routes: Iterable[str] | None) -> DataFrame:
@@ -35,7 +42,7 @@ def filter_routes(mart: DataFrame, routes: Iterable[str] | None) -> DataFrame:
     return mart if routes is None else mart.filter(F.col("route_id").isin(list(routes)))
 
 
-def mart_slice(mart: DataFrame, start_date: DateLike, end_date: DateLike, routes: Iterable[str] | None = None) -> DataFrame:
+def mart_slice(mart: DataFrame, start_date: DateLike | None, end_date: DateLike | None, routes: Iterable[str] | None = None) -> DataFrame:
     """Mart rows with ``start_date <= position_date <= end_date`` and, when given, a route in ``routes``.
 
     On a mart stored partitioned by ``position_date`` the date predicate
@@ -90,6 +97,22 @@ def delay_by_location(mart: DataFrame) -> DataFrame:
     )
 
 
+def dashboard_reports(mart: DataFrame) -> dict[str, DataFrame]:
+    """The dashboard's reports by name: overall, per planned hour, per route and per stop location.
+
+    Each has the mean and total delay and the number of arrivals; the overall
+    report has one row even without arrivals.
+    """
+    d = with_delay(mart).withColumn("hour", F.hour("planned_arrival_time"))
+    delays = [F.avg("delay").alias("avg_delay"), F.sum("delay").alias("total_delay"), F.count(F.lit(1)).alias("arrivals")]
+    return {
+        "average": d.agg(*delays),
+        "hour": d.filter(F.col("hour").isNotNull()).groupBy("hour").agg(*delays),
+        "route": d.groupBy("route_id").agg(*delays),
+        "location": d.groupBy("stop_lat", "stop_lon").agg(*delays),
+    }
+
+
 def ranked(df: DataFrame, order: list[Column], k: int | None = None) -> DataFrame:
     """Number rows 1, 2, 3 by ``order`` (no ties) and keep ranks up to ``k``.
 

@@ -49,14 +49,22 @@ def _staged(spark, folder):
     return pings.stage_pings(_raw(spark, folder))
 
 
-def _mart(spark, folder):
+def _mart(spark, folder, stored=None):
+    """The mart stored at path ``stored``; without one, arrivals derived from the raw pings."""
+    if stored is not None:
+        return store.read_table(spark, stored, MART)
     return arrivals.punctuality_mart(_staged(spark, folder), _stops(spark, folder), _stop_times(spark, folder))
 
 
-def _window(spark: SparkSession, folder: str, mart: DataFrame, start_date=None, end_date=None,
+def _window(spark: SparkSession, folder: str, stored: str | None = None, start_date=None, end_date=None,
             routes=None) -> DataFrame:
-    """Dashboard filter; an open date bound defaults to the days the archive's polls cover."""
-    if start_date is None or end_date is None:
+    """The mart's rows for a report: those of a stored mart if its path is given, else newly derived ones.
+
+    An open date bound means the days that the archive's polls cover. For a
+    stored mart it means no bound, so that its rows alone decide the report.
+    """
+    mart = _mart(spark, folder, stored)
+    if stored is None and (start_date is None or end_date is None):
         lo, hi = archive_days(_raw(spark, folder))
         start_date, end_date = start_date or lo, end_date or hi
     return reports.mart_slice(mart, start_date, end_date, routes)
@@ -142,8 +150,10 @@ def write_mart_layout(spark: SparkSession, folder: str, target: str | None = Non
 
 def mart_slice(spark: SparkSession, folder: str, start_date=None, end_date=None, routes=None) -> DataFrame:
     """The stored mart restricted to a date range and routes; the date filter prunes day partitions."""
-    stored = punctuality_mart(spark, folder)
-    return _window(spark, folder, stored, start_date, end_date, routes)
+    if start_date is None or end_date is None:
+        lo, hi = archive_days(_raw(spark, folder))
+        start_date, end_date = start_date or lo, end_date or hi
+    return reports.mart_slice(punctuality_mart(spark, folder), start_date, end_date, routes)
 
 
 # --- reports -----------------------------------------------------------------
@@ -152,56 +162,78 @@ def arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
     return reports.arrival_delays(_mart(spark, folder))
 
 
-def average_delay(spark, folder, start_date=None, end_date=None, routes=None):
-    return reports.average_delay(_window(spark, folder, _mart(spark, folder), start_date, end_date, routes))
+def average_delay(spark, folder, start_date=None, end_date=None, routes=None, mart=None):
+    return reports.average_delay(_window(spark, folder, mart, start_date, end_date, routes))
 
 
-def delay_by_hour(spark, folder, start_date=None, end_date=None, routes=None):
-    return reports.delay_by_hour(_window(spark, folder, _mart(spark, folder), start_date, end_date, routes))
+def delay_by_hour(spark, folder, start_date=None, end_date=None, routes=None, mart=None):
+    return reports.delay_by_hour(_window(spark, folder, mart, start_date, end_date, routes))
 
 
-def delay_by_route(spark, folder, start_date=None, end_date=None, routes=None):
-    return reports.delay_by_route(_window(spark, folder, _mart(spark, folder), start_date, end_date, routes))
+def delay_by_route(spark, folder, start_date=None, end_date=None, routes=None, mart=None):
+    return reports.delay_by_route(_window(spark, folder, mart, start_date, end_date, routes))
 
 
-def delay_by_location(spark, folder, start_date=None, end_date=None, routes=None):
-    return reports.delay_by_location(_window(spark, folder, _mart(spark, folder), start_date, end_date, routes))
+def delay_by_location(spark, folder, start_date=None, end_date=None, routes=None, mart=None):
+    return reports.delay_by_location(_window(spark, folder, mart, start_date, end_date, routes))
 
 
-def most_delayed_routes(spark, folder, start_date=None, end_date=None, routes=None, k=None):
-    return reports.most_delayed_routes(_window(spark, folder, _mart(spark, folder), start_date, end_date, routes), k)
+def most_delayed_routes(spark, folder, start_date=None, end_date=None, routes=None, k=None, mart=None):
+    return reports.most_delayed_routes(_window(spark, folder, mart, start_date, end_date, routes), k)
+
+
+def publish_dashboard_reports(spark: SparkSession, folder: str, start_date=None, end_date=None, routes=None,
+                              mart: str | None = None, target: str | None = None) -> DataFrame:
+    """The dashboard's four reports from the mart stored at path ``mart``, without deriving arrivals again.
+
+    Each report is written to its own new table below ``target``; the result is all
+    four, told apart by ``report``. Without ``mart`` the mart is stored first, and
+    the dates default to the days that the archive's polls cover.
+    """
+    if mart is None:
+        mart = f"{new_workspace(spark, 'layout')}/mart"
+        write_mart_layout(spark, folder, mart)
+        lo, hi = archive_days(_raw(spark, folder))
+        start_date, end_date = start_date or lo, end_date or hi
+    target = target or new_workspace(spark, "dashboard")
+    published = None
+    for name, report in reports.dashboard_reports(_window(spark, folder, mart, start_date, end_date, routes)).items():
+        report.write.parquet(f"{target}/{name}")
+        table = spark.read.schema(report.schema).parquet(f"{target}/{name}").withColumn("report", F.lit(name))
+        published = table if published is None else published.unionByName(table, allowMissingColumns=True)
+    return published.select("report", "hour", "route_id", "stop_lat", "stop_lon", "avg_delay", "total_delay", "arrivals")
 
 
-def stop_delay_ranking(spark, folder, start_date=None, end_date=None, routes=None, k=10):
-    return reports.stop_delay_ranking(_window(spark, folder, _mart(spark, folder), start_date, end_date, routes), k)
+def stop_delay_ranking(spark, folder, start_date=None, end_date=None, routes=None, k=10, mart=None):
+    return reports.stop_delay_ranking(_window(spark, folder, mart, start_date, end_date, routes), k)
 
 
-def route_hour_delay(spark, folder, start_date=None, end_date=None, routes=None):
-    return reports.route_hour_delay(_window(spark, folder, _mart(spark, folder), start_date, end_date, routes))
+def route_hour_delay(spark, folder, start_date=None, end_date=None, routes=None, mart=None):
+    return reports.route_hour_delay(_window(spark, folder, mart, start_date, end_date, routes))
 
 
-def daily_route_delay(spark, folder, start_date=None, end_date=None, routes=None):
-    return reports.daily_route_delay(_window(spark, folder, _mart(spark, folder), start_date, end_date, routes))
+def daily_route_delay(spark, folder, start_date=None, end_date=None, routes=None, mart=None):
+    return reports.daily_route_delay(_window(spark, folder, mart, start_date, end_date, routes))
 
 
-def delay_by_stop_sequence(spark, folder, start_date=None, end_date=None, routes=None):
-    return reports.delay_by_stop_sequence(_window(spark, folder, _mart(spark, folder), start_date, end_date, routes))
+def delay_by_stop_sequence(spark, folder, start_date=None, end_date=None, routes=None, mart=None):
+    return reports.delay_by_stop_sequence(_window(spark, folder, mart, start_date, end_date, routes))
 
 
 def trip_day_delay(spark: SparkSession, folder: str) -> DataFrame:
     return reports.trip_day_delay(_mart(spark, folder))
 
 
-def weekday_hour_delay(spark, folder, start_date=None, end_date=None, routes=None):
-    return reports.weekday_hour_delay(_window(spark, folder, _mart(spark, folder), start_date, end_date, routes))
+def weekday_hour_delay(spark, folder, start_date=None, end_date=None, routes=None, mart=None):
+    return reports.weekday_hour_delay(_window(spark, folder, mart, start_date, end_date, routes))
 
 
-def route_stop_delay(spark, folder, start_date=None, end_date=None, routes=None):
-    return reports.route_stop_delay(_window(spark, folder, _mart(spark, folder), start_date, end_date, routes))
+def route_stop_delay(spark, folder, start_date=None, end_date=None, routes=None, mart=None):
+    return reports.route_stop_delay(_window(spark, folder, mart, start_date, end_date, routes))
 
 
-def delay_by_route_direction(spark, folder, start_date=None, end_date=None, routes=None):
-    return reports.delay_by_route_direction(_window(spark, folder, _mart(spark, folder), start_date, end_date, routes),
+def delay_by_route_direction(spark, folder, start_date=None, end_date=None, routes=None, mart=None):
+    return reports.delay_by_route_direction(_window(spark, folder, mart, start_date, end_date, routes),
                                             _trips(spark, folder))
 
 
@@ -209,8 +241,8 @@ def arrival_match_quality(spark: SparkSession, folder: str) -> DataFrame:
     return reports.arrival_match_quality(_mart(spark, folder))
 
 
-def approx_delay_quantiles_by_route(spark, folder, start_date=None, end_date=None, routes=None):
-    return reports.approx_delay_quantiles_by_route(_window(spark, folder, _mart(spark, folder), start_date, end_date, routes))
+def approx_delay_quantiles_by_route(spark, folder, start_date=None, end_date=None, routes=None, mart=None):
+    return reports.approx_delay_quantiles_by_route(_window(spark, folder, mart, start_date, end_date, routes))
 
 
 # --- quality and coverage ------------------------------------------------------
