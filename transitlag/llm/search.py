@@ -23,7 +23,7 @@ from transitlag.session import cut_lineage
 
 K1, B = 1.2, 0.75
 #: Documents per block, and bytes of text per shard.
-BLOCK, SHARD = 64, 16 << 20
+BLOCK, SHARD = 128, 16 << 20
 
 
 def _terms(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
@@ -35,23 +35,32 @@ def _terms(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
 
 
 class ShardIndex:
-    """An inverted index of some documents, with scores before the words' weights."""
+    """An inverted index of some documents, with scores before the words' weights.
+
+    Documents that share their most frequent word, mostly those of one language,
+    stand together, and among them those of similar length. So a block's bounds
+    lie close to what its documents reach.
+    """
 
     def __init__(self, texts: list[bytes], mean_length: float):
         found = [_terms(t) for t in texts]
         lengths = np.array([c.sum() for _, c in found])
-        doc = np.repeat(np.arange(len(texts)), [len(t) for t, _ in found])
+        common = np.array([t[c.argmax()] if len(t) else 0 for t, c in found], np.uint64)
+        self.at = np.lexsort((lengths, common))
+        found, lengths, self.size = [found[i] for i in self.at], lengths[self.at], len(texts)
+        doc = np.repeat(np.arange(self.size), [len(t) for t, _ in found])
         tf = np.concatenate([c for _, c in found])
         score = tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[doc] / mean_length))
         self.terms, term = np.unique(np.concatenate([t for t, _ in found]), return_inverse=True)
         order = np.argsort(term, kind="stable")
-        self.doc, self.score, self.size = doc[order], score[order], len(texts)
-        self.start = np.searchsorted(term[order], np.arange(len(self.terms) + 1))
-        # The highest score of each word in each block where it occurs.
-        first = np.flatnonzero(np.diff(term[order] * (self.size // BLOCK + 1) + self.doc // BLOCK, prepend=-1))
-        self.most = np.maximum.reduceat(self.score, first) if len(first) else self.score
-        self.block = self.doc[first] // BLOCK
-        self.block_start = np.searchsorted(first, self.start)
+        self.doc, self.score = doc[order], score[order]
+        # Entries of one word in one block lie together; each such run has its highest score.
+        blocks = self.size // BLOCK + 1
+        self.first = np.flatnonzero(np.diff(term[order] * blocks + self.doc // BLOCK, prepend=-1))
+        self.most = np.maximum.reduceat(self.score, self.first) if len(self.first) else self.score
+        self.block = self.doc[self.first] // BLOCK
+        self.run_start = np.searchsorted(term[order][self.first], np.arange(len(self.terms) + 1))
+        self.first = np.append(self.first, len(self.doc))
 
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The best documents and their scores; all that may tie with the k-th are included."""
@@ -60,28 +69,28 @@ class ShardIndex:
         place = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
         known = self.terms[place] == terms
         place, weights = place[known], weights[known]
-
-        def entries(start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            sizes = start[place + 1] - start[place]
-            at = np.arange(sizes.sum()) + np.repeat(start[place] - np.cumsum(sizes) + sizes, sizes)
-            return at, np.repeat(weights, sizes)
-
-        at, weight = entries(self.block_start)
-        bounds = np.bincount(self.block[at], self.most[at] * weight, self.size // BLOCK + 1)
-        at, weight = entries(self.start)
-        doc, score = self.doc[at], self.score[at] * weight
-        in_block, limit, total = doc // BLOCK, 0.0, np.zeros(self.size)
-        # The most promising blocks set a limit; of the others only those whose bound reaches it are scored.
+        runs, weight = _spread(self.run_start[place], self.run_start[place + 1], weights)
+        block = self.block[runs]
+        bounds = np.bincount(block, self.most[runs] * weight, self.size // BLOCK + 1)
+        limit, total = 0.0, np.zeros(self.size)
+        # The most promising blocks set a limit; of the others only those whose bound reaches it are read.
         order = np.argsort(-bounds)
-        for blocks in (order[:4], order[4:]):
+        for blocks in (order[:2], order[2:8], order[8:]):
             chosen = np.zeros(len(bounds), bool)
             chosen[blocks] = bounds[blocks] * (1 + 1e-9) >= limit
-            use = chosen[in_block]
-            total += np.bincount(doc[use], score[use], self.size)
+            use = chosen[block]
+            at, by = _spread(self.first[runs[use]], self.first[runs[use] + 1], weight[use])
+            total += np.bincount(self.doc[at], self.score[at] * by, self.size)
             if self.size > k:
                 limit = np.partition(total, -k)[-k]
         hits = np.flatnonzero((total > 0) & (total >= limit * (1 - 1e-9)))
-        return hits, total[hits]
+        return self.at[hits], total[hits]
+
+
+def _spread(start: np.ndarray, end: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions from each start to its end, and for each position the value of its range."""
+    sizes = end - start
+    return np.arange(sizes.sum()) + np.repeat(start - np.cumsum(sizes) + sizes, sizes), np.repeat(values, sizes)
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[bytes]]]:
