@@ -151,8 +151,9 @@ def test_timetable_archive_round_trip(spark, tmp_path):
     archives = timetables.read_archives(spark, str(tmp_path / "archives"))
     members = timetables.unpack_timetables(archives).collect()
     assert [(m.feed, str(m.version), m.member, m.rows) for m in members] == [("main", "2026-05-04", "stops.txt", 3)]
-    errors = timetables.archive_errors(archives).collect()
-    assert [e.feed for e in errors] == ["feeder"]
+    errors = str(tmp_path / "errors")
+    assert timetables.unpack_with_errors(archives, errors).collect() == members
+    assert [e.feed for e in spark.read.parquet(errors).collect()] == ["feeder"]
 
     tables = timetables.refresh_feed(spark, str(tmp_path / "archives"), "main", "2026-05-04",
                                      str(tmp_path / "tables"), str(tmp_path / "copies"))

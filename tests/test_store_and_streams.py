@@ -115,6 +115,40 @@ def test_vehicles_per_poll_stream(spark, data_dir, tmp_path):
     assert _bag(got) == _bag(vehicles_per_poll(raw).select("poll_epoch", "entities", "vehicles"))
 
 
+def test_polls_closed_early_are_not_repeated_after_a_restart(spark, tmp_path):
+    from transitlag.operators.quality import vehicles_per_poll
+
+    raw = golden.raw_pings(spark)
+    middle = raw.select(F.percentile_approx("poll_epoch", 0.5)).first()[0]
+    source, sink = str(tmp_path / "src"), str(tmp_path / "sink")
+    for i, part in enumerate([raw.filter(F.col("poll_epoch") <= middle), raw.filter(F.col("poll_epoch") > middle)]):
+        part.coalesce(1).write.parquet(f"{source}/slice={i}")
+        incremental.vehicles_per_poll_stream(spark, incremental.read_ping_stream(spark, source, 1), sink,
+                                             str(tmp_path / "ck")).awaitTermination()
+        incremental.close_polls(spark, source, sink)
+    want = vehicles_per_poll(raw).select("poll_epoch", "entities", "vehicles")
+    assert _bag(incremental.read_polls(spark, sink)) == _bag(want)
+
+
+def test_live_feed_is_corrected_by_late_reports(spark, tmp_path):
+    raw, stops, st = golden.raw_pings(spark), golden.stops(spark), golden.stop_times(spark)
+    source, feed = str(tmp_path / "src"), str(tmp_path / "feed")
+    # Made up: every other report reaches the archive ten days late; a last poll a month on closes all days.
+    second = F.xxhash64("timestamp", "trip.tripId") % 2 == 0
+    last = raw.limit(1).withColumn("trip", F.lit(None).cast(raw.schema["trip"].dataType))
+    parts = [raw.filter(~second), last.withColumn("poll_epoch", F.col("poll_epoch") + 30 * 86400),
+             raw.filter(F.coalesce(second, F.lit(True))).withColumn("poll_epoch", F.col("poll_epoch") + 40 * 86400)]
+    sizes = []
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{source}/slice={i}")
+        incremental.live_arrival_feed(spark, incremental.read_ping_stream(spark, source, 1), lambda: stops, lambda: st,
+                                      str(tmp_path / "staged"), feed, str(tmp_path / "ck")).awaitTermination()
+        sizes.append(store.read_table(spark, feed, MART).count())
+    mart = arrivals.punctuality_mart(pings.stage_pings(raw), stops, st)
+    assert 0 < sizes[1] and _bag(spark.read.parquet(f"{feed}_corrections"))
+    assert _bag(incremental.read_live_arrivals(spark, feed)) == _bag(mart.select(*MART.fieldNames()))
+
+
 def test_call_filters_compose(spark):
     from transitlag.operators import schedule
 

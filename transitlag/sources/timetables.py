@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from transitlag.plans import store
 from transitlag.schemas import MEMBER_SCHEMAS
+from transitlag.session import cut_lineage
 
 MEMBER = T.StructType([
     T.StructField("path", T.StringType()),
@@ -107,6 +108,13 @@ def archive_errors(archives: DataFrame, unpacked: DataFrame | None = None) -> Da
     return u.filter(F.col("error").isNotNull()).select("path", "feed", "version", "member", "error")
 
 
+def unpack_with_errors(archives: DataFrame, errors_path: str) -> DataFrame:
+    """The members of all archives; what could not be opened or decoded is written to ``errors_path``."""
+    unpacked, _ = cut_lineage(archives.sparkSession, unpack_all(archives))
+    archive_errors(archives, unpacked).write.mode("overwrite").parquet(errors_path)
+    return unpack_timetables(archives, unpacked)
+
+
 def member_root(copies_root: str, member: str) -> str:
     return f"{copies_root.rstrip('/')}/{member.removesuffix('.txt')}"
 
