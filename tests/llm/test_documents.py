@@ -181,7 +181,14 @@ def test_later_lines_go(spark):
     a, near, other = "the first line of some length", "the first lime of some length!", "another line that is long enough"
     docs = [(1, f"{a}\nshort\n{a}"), (2, f"{near}\n{other}\nshort"), (3, other), (4, None), (None, a), (5, "")]
     got = lines.remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
-    want = [(1, f"{a}\nshort", 3, 1), (2, f"{other}\nshort", 3, 1), (3, "", 1, 1), (4, None, 0, 0), (None, "", 1, 1), (5, "", 0, 0)]
+    want = [(1, f"{a}\nshort", 3, 1), (2, other, 3, 2), (3, "", 1, 1), (4, None, 0, 0), (None, "", 1, 1), (5, "", 0, 0)]
+    assert bag(got.select("row.doc_id", "text", "n_lines", "n_removed").collect()) == bag(want)
+
+
+def test_short_lines_go_only_for_equal_ones(spark):
+    docs = [(1, "Menu\n\n Menu \nMenus"), (2, "\nMenu\n \nMens\n-"), (3, "-\nmenu")]
+    got = lines.remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
+    want = [(1, "Menu\n\nMenus", 3, 1), (2, "\n \nMens\n-", 3, 1), (3, "menu", 2, 1)]
     assert bag(got.select("row.doc_id", "text", "n_lines", "n_removed").collect()) == bag(want)
 
 

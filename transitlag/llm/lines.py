@@ -1,11 +1,12 @@
 """Removal of repeated and nearly repeated lines.
 
 A line goes if an equal line, or one within ``max_edits`` edits, stands earlier in
-the table. Near lines are found by a segment-partition join: of a line cut into
-one segment more than there may be edits, one segment survives unchanged in any
-line that near, at almost the same place. So segments are looked up among the
-substrings of lines of similar length, and only lines that share one are compared,
-with a bit-parallel edit distance confined to a band around the diagonal.
+the table; a short line goes only for an equal one. Near lines are found by a
+segment-partition join: of a line cut into one segment more than there may be
+edits, one segment survives unchanged in any line that near, at almost the same
+place. So segments are looked up among the substrings of lines of similar length,
+and only lines that share one are compared, with a bit-parallel edit distance
+confined to a band around the diagonal.
 """
 
 from __future__ import annotations
@@ -144,19 +145,20 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int =
 
     ``row`` is the input row as a struct, so extra columns cannot clash. Earlier
     means a smaller ``doc_id`` (null last), then a line further up. Lines of
-    fewer than ``min_chars`` characters, blank ends aside, always stay: two edits
-    would make different short lines equal. ``n_lines`` counts lines with a
-    character other than white space. The rest of a text stays as it is; a null
-    text stays null. Repeated rows share one fate, so their lines do not count as
-    repeats of each other. Lines are told apart by a 64-bit hash.
+    fewer than ``min_chars`` characters, blank ends aside, go only if an equal line
+    stands earlier: two edits would make different short lines equal. Blank lines
+    always stay. ``n_lines`` counts lines with a character other than white space.
+    The rest of a text stays as it is; a null text stays null. Repeated rows share
+    one fate, so their lines do not count as repeats of each other. Lines are told
+    apart by a 64-bit hash.
     """
     spark = docs.sparkSession
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("at", "text"))
-    rows = rows.withColumn("text", F.btrim("text", F.lit(SPACES))).where(F.length("text") >= min_chars).withColumn("line", F.xxhash64("text"))
+    rows = rows.withColumn("text", F.btrim("text", F.lit(SPACES))).where("text != ''").withColumn("line", F.xxhash64("text"))
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash", "at").alias("place")
     places, _ = cut_lineage(spark, rows.select("line", place))
     first, _ = cut_lineage(spark, places.groupBy("line").agg(F.min("place").alias("first")))
-    near = near_lines(rows.select("line", "text"), max_edits)
+    near = near_lines(rows.where(F.length("text") >= min_chars).select("line", "text"), max_edits)
     near = near.join(first.select(F.col("line").alias("a"), F.col("first").alias("first_a")), "a")
     near = near.join(first.select(F.col("line").alias("b"), F.col("first").alias("first_b")), "b")
     later = near.select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("near")).distinct()
