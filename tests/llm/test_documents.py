@@ -116,6 +116,15 @@ def test_fingerprints_and_groups(docs, rows):
     assert kept.columns == docs.columns and kept.count() == len(set(group))
 
 
+def test_near_copies_without_ids_leave_one(spark):
+    base = " ".join(f"w{i}" for i in range(300))
+    prints = {t: simhash.fingerprint(t.encode(), 3) for t in [base, *(f"{base} x{i}" for i in range(50))]}
+    near = next(t for t, p in prints.items() if 1 <= ((p ^ prints[base]) & (1 << 64) - 1).bit_count() <= 3)
+    docs = spark.createDataFrame([(None, base), (None, near), (None, "something else"), (4, "with an id")], "doc_id long, text string")
+    kept = [r.text for r in simhash.without_near_duplicates(docs).collect()]
+    assert len(kept) == 3 and len({base, near} & set(kept)) == 1
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7), (200, 200), (None, 3)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -72,12 +72,13 @@ def near_links(prints: DataFrame, max_distance: int = 3, blocks: int = 6) -> Dat
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 3) -> DataFrame:
-    """Groups of near-duplicate documents: ``(doc_id, text_hash, fingerprint, component_id)``.
+    """Groups of near-duplicate documents: ``(doc_id, text_hash, fingerprint, component_id, root)``.
 
     ``component_id`` is the smallest ``doc_id`` that can be reached through links
     of at most ``max_distance`` bits, the document's own included. Documents
     without words share fingerprint 0 and are linked like any other. Null ids are
     passed over for ``component_id``, which is null only in groups without an id.
+    ``root``, a fingerprint, tells all groups apart.
     """
     prints = fingerprints(docs.select("doc_id", "text"), shingle)
     prints, _ = cut_lineage(docs.sparkSession, prints.select("row.doc_id", F.xxhash64("row.text").alias("text_hash"), "fingerprint"))
@@ -85,8 +86,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 3) ->
     roots = connected_components(near_links(first.select("fingerprint"), max_distance))
     groups = first.join(roots, F.col("fingerprint") == F.col("node"), "left").withColumn("root", F.coalesce("root", "fingerprint"))
     least = groups.groupBy(F.col("root").alias("of")).agg(F.min("first").alias("component_id"))
-    labels = groups.join(least, F.col("root") == F.col("of")).select(F.col("fingerprint").alias("f"), "component_id")
-    return prints.join(labels, F.col("fingerprint") == F.col("f")).select("doc_id", "text_hash", "fingerprint", "component_id")
+    labels = groups.join(least, F.col("root") == F.col("of")).select(F.col("fingerprint").alias("f"), "component_id", "root")
+    return prints.join(labels, F.col("fingerprint") == F.col("f")).select("doc_id", "text_hash", "fingerprint", "component_id", "root")
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 3) -> DataFrame:
@@ -97,9 +98,7 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int
     """
     groups = near_duplicates(docs, shingle, max_distance)
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
-    # Groups without any id are told apart by nothing but their fingerprints.
-    group = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
-    chosen = groups.groupBy("component_id", group.alias("g")).agg(F.min(order).alias("c"))
+    chosen = groups.groupBy("root").agg(F.min(order).alias("c"))
     chosen = chosen.select(F.col("c.doc_id").alias("chosen"), F.col("c.text_hash").alias("chosen_text"))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("d"), F.xxhash64("text").alias("h"))
     kept = rows.join(chosen, F.col("d").eqNullSafe(F.col("chosen")) & (F.col("h") == F.col("chosen_text")), "left_semi")
