@@ -85,6 +85,14 @@ def test_mix_comes_near_its_targets_and_repeats(docs):
         assert abs(sum(r.size * r.copies for r in rs) - rs[0].target) <= max(r.size for r in rs)
 
 
+def test_longer_documents_are_drawn_more_often(spark):
+    docs = [(i, "a", "w " * (4 if i % 2 else 16)) for i in range(2000)] + [(2000, "a", "w " * 1000)]
+    mix = mixing.mix_sources(spark.createDataFrame(docs, "doc_id long, source string, text string"), budget=6000 / 21000)
+    taken = collections.Counter(r["size"] for r in mix.where("copies > 0").select("size").collect())
+    # 5000 words are left beside the one that is certain; 5000 / (1000 * 4**2 + 1000 * 16**2) for each word of a document.
+    assert taken[1000] == 1 and taken[4] == pytest.approx(74, abs=25) and taken[16] == pytest.approx(294, abs=25)
+
+
 def test_excess_over_the_most_copies_is_shared_again(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), (None, 100)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes, [3, 1, 2], 1.5, 2.0).collect()}

@@ -3,9 +3,10 @@
 Every source gets a target number of words from its weight. A target above
 the source's own size means that documents repeat: each is taken a whole
 number of times for certain, and the rest of the target is a fixed-size
-random sample. Documents are ranked by the odds of a uniform draw divided by
-the odds of their inclusion probability, and taken in that order until the
-words are used up.
+random sample. In it, a document's inclusion probability is proportional to
+its number of words, and the expected words add up to the sample's size.
+Documents are ranked by the odds of a uniform draw divided by the odds of that
+probability, and taken in that order until the words are used up.
 
 Cumulative sums never gather a source in one task. Ranks are first summed in
 bins; only the one bin in which a source's target is reached is put in order.
@@ -56,6 +57,21 @@ def _rank(draw: Column, chance: Column) -> Column:
     return F.when(chance > 0, odds / (1 + odds))
 
 
+def _chances_per_word(sizes: DataFrame) -> DataFrame:
+    """``(at, per_word)``: what a source's inclusion probabilities are as a multiple of the document's words.
+
+    ``sizes`` has ``(source, size, left)``, a row per document and the words its
+    source's sample is to have, fewer than there are. Documents whose probability
+    would exceed 1 are certain; the others share the words that these leave.
+    """
+    by_size = sizes.groupBy("source", "size").agg(F.count("*").alias("n"), F.first("left").alias("left"))
+    order = Window.partitionBy("source").orderBy(F.desc("size"))
+    longer = F.coalesce(F.sum(F.col("n") * F.col("size")).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    squares = F.sum(F.col("n") * F.col("size").cast("double") * F.col("size")).over(order.rowsBetween(0, Window.unboundedFollowing))
+    shares = by_size.withColumn("per_word", (F.col("left") - longer) / squares).where("per_word * size <= 1")
+    return shares.groupBy(F.col("source").alias("at")).agg(F.max(F.struct("size", "per_word"))["per_word"].alias("per_word"))
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Sequence[float] = (3, 1, 2),
@@ -69,7 +85,8 @@ def mix_sources(
     counts words (null text: 0); ``copies`` is a whole number of at most
     ``max_copies``. Each source's words come within about one small document of
     its target: the sample stops below it, and the one remaining document that
-    best fits the gap is added. The draw depends on ``doc_id`` and ``seed``
+    best fits the gap is added. Long documents are likelier to be drawn than short
+    ones, in proportion to their words. The draw depends on ``doc_id`` and ``seed``
     alone, so reruns agree and repeated rows share one fate. A null source is a
     source of its own; an empty table gives an empty mix.
     """
@@ -87,16 +104,20 @@ def mix_sources(
     targets = (
         source_targets(totals, weights, budget, max_copies)
         .withColumn("whole", F.floor(ratio + 1e-12))
-        .withColumn("chance", F.greatest(ratio - F.col("whole"), F.lit(0.0)))
-        .withColumn("left", F.col("chance") * F.col("source_size"))
+        .withColumn("left", F.greatest(ratio - F.col("whole"), F.lit(0.0)) * F.col("source_size"))
     )
     targets, _ = cut_lineage(spark, targets.withColumnRenamed("source", "of"))
 
     def with_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
         return left.join(bounded_broadcast(right), left["source"].eqNullSafe(right["of"]), how).drop("of")
 
-    ranked = with_source(small, targets.select("of", "chance", "left")).where("chance > 0 and size > 0")
-    ranked = ranked.withColumn("rank", _rank(F.col("draw"), F.col("chance")))
+    shares = _chances_per_word(with_source(small, targets.select("of", "left")).where("left > 0 and size > 0"))
+    targets, _ = cut_lineage(spark, targets.join(shares, F.col("of").eqNullSafe(F.col("at")), "left").drop("at"))
+    # Without a share, nothing is left to draw, or rounding leaves every document certain.
+    per_word = F.coalesce("per_word", F.when(F.col("left") > 0, 1.0).otherwise(0.0))
+    rank = _rank(F.col("draw"), F.least(per_word * F.col("size"), F.lit(1.0)))
+    ranked = with_source(small, targets.select("of", "per_word", "left")).where("left > 0 and size > 0")
+    ranked = ranked.withColumn("rank", rank)
     ranked = ranked.withColumn("bin", F.floor(F.col("rank") * BINS))
     by_bin = ranked.groupBy("source", "bin").agg(F.sum("size").alias("in_bin"), F.first("left").alias("left"))
     up_to = F.sum("in_bin").over(Window.partitionBy("source").orderBy("bin"))
@@ -132,7 +153,6 @@ def mix_sources(
     )
     cuts = cut.select("of", "last_rank").join(filler.withColumnRenamed("of", "also"), F.col("of").eqNullSafe(F.col("also")), "left")
     plan, _ = cut_lineage(spark, targets.join(cuts.select(F.col("of").alias("at"), "last_rank", "filler"), F.col("of").eqNullSafe(F.col("at")), "left").drop("at"))
-    rank = _rank(F.col("draw"), F.col("chance"))
     # A source without a cut has its whole sample size left over or none at all.
     drawn = F.coalesce((rank <= F.col("last_rank")) | (rank == F.col("filler")), rank <= F.col("last_rank"), F.lit(False))
     copies = F.when(F.col("size") > 0, F.col("whole") + drawn.cast("long")).otherwise(F.lit(0))
