@@ -38,6 +38,15 @@ def test_ids_and_text_equal_the_library(name, stretch, run, monkeypatch):
         assert "".join(decoder.stream(parts)) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_short_words_are_merged_as_long_runs_are(monkeypatch):
+    encoder, merged = bpe.Encoder(path(FILES[0])), []
+    merge = encoder._merge
+    monkeypatch.setattr(encoder, "_merge", lambda symbols: merge(merged.append(held := list(symbols)) or iter(held)))
+    ids = encoder.encode(["one two one", "x" * 9000])
+    assert [sum(len(piece) for piece, _ in symbols) for symbols in merged] == [3, 3, 9000]
+    assert np.frombuffer(ids[0], "<u4").tolist() == encoder.library.encode("one two one", add_special_tokens=False).ids
+
+
 def test_token_files_hold_every_document_in_order(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(token_files, "FRAME", 300)
     rows = [(i, f"text {i} " * (i % 40), "clash") for i in range(120)] + [(None, None, None), (7, "again", None)]

@@ -17,7 +17,6 @@ import json
 import os
 import re
 import unicodedata
-from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -108,16 +107,10 @@ class Encoder(dict):
         return tiktoken.Encoding("direct", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens=special)
 
     def __missing__(self, word: str) -> bytes:
-        if len(word) > RUN:
-            return b"".join(self.run(word))
-        self.learn([word])
-        return self[word]
-
-    def learn(self, words: Iterable[str]) -> None:
-        """Encodes new words together, which costs far less than one by one."""
-        new = [w for w in words if len(w) <= RUN and w not in self]
-        for word, code in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = array("I", code.ids).tobytes()
+        code = b"".join(self.run(word))
+        if len(word) <= RUN:
+            self[word] = code
+        return code
 
     def split(self, text: str) -> list[str]:
         """The text's words, with the spaces before them where those count."""
@@ -133,9 +126,7 @@ class Encoder(dict):
             return [whole(t) if len(t) <= STRETCH else b"".join(self.stream(t)) for t in texts]
         if len(self) >= REMEMBERED:
             self.clear()
-        found = [self.split(t) if len(t) <= STRETCH else None for t in texts]
-        self.learn(set().union(*filter(None, found)))
-        return [b"".join(self.stream(t) if ws is None else map(self.__getitem__, ws)) for t, ws in zip(texts, found)]
+        return [b"".join(map(self.__getitem__, self.split(t)) if len(t) <= STRETCH else self.stream(t)) for t in texts]
 
     def stream(self, text: str) -> Iterator[bytes]:
         """The text's ids as little-endian 32-bit integers, in pieces of bounded size."""
@@ -148,12 +139,10 @@ class Encoder(dict):
                 for word in self.words.finditer(stretch):
                     yield from self.run(word[0]) if len(word[0]) > RUN else [self[word[0]]]
             else:
-                words = self.split(stretch)
-                self.learn(set(words))
-                yield b"".join(map(self.__getitem__, words))
+                yield b"".join(map(self.__getitem__, self.split(stretch)))
 
     def run(self, text: str) -> Iterator[bytes]:
-        """Ids of a long run without inner spaces."""
+        """Ids of a word or a long run without inner spaces."""
         for part in self.split_special.split(text) if self.split_special else [text]:
             if part in self.special:
                 yield self.special[part]
@@ -181,6 +170,7 @@ class Encoder(dict):
         return len(near) == 8 and (letters or signs) and unicodedata.is_normalized("NFC", near)
 
     def _merge(self, symbols: Iterator[tuple[str, bool]]) -> Iterator[bytes]:
+        """Ids of the symbols' tokens, as soon as the lookahead or a word's end settles them."""
         held = ""
         size = max(RUN, 4 * self.lookahead)
         for piece, ends in symbols:
