@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from transitlag.inputs import read_table
 from transitlag.llm.bpe import encode_documents
 from transitlag.llm.captures import archived_captures
+from transitlag.llm.languages import predict_held_out
 from transitlag.llm.lines import remove_repeated_lines
 from transitlag.llm.mixing import mix_sources
 from transitlag.llm.passages import remove_repeated_passages
@@ -82,3 +83,10 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     queries = docs.where(F.col("doc_id") % 100 == 0).select(F.col("doc_id").alias("query_id"), "text")
     return search(docs, queries, k=10)
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language by its text, learned from three quarters of the documents and tested on the rest."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    return predict_held_out(docs, F.coalesce(held_out, F.lit(False))).select("row.doc_id", "held_out", "lang_pred", "score")
