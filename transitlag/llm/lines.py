@@ -84,8 +84,9 @@ def within(a: str, b: str, most: int) -> bool:
 def _substring_keys(lines: DataFrame, max_edits: int, probing: bool) -> DataFrame:
     """``(key, line, odd)``: hashes of every line's segments or, if ``probing``, of its substrings that may match another's.
 
-    Bit k of ``odd`` tells whether characters with code k, modulo 64, occur an odd
-    number of times. One edit changes two bits at most.
+    Every pair of neighbouring characters stands for one bit of ``odd``, which tells
+    whether pairs of this bit occur an odd number of times. One edit replaces two
+    pairs at most, so it changes four bits at most.
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from functools import lru_cache
@@ -104,7 +105,11 @@ def _substring_keys(lines: DataFrame, max_edits: int, probing: bool) -> DataFram
             keys = [xxhash.xxh3_64_intdigest(t[a:b], seed) for t in texts.values() for seed, a, b in plan(len(t))]
             sizes = np.fromiter(map(len, texts.values()), np.int64, len(texts))
             codes = np.frombuffer("".join(texts.values()).encode("utf-32-le"), "<u4")
-            odd = np.bitwise_xor.reduceat(np.uint64(1) << (codes & 63).astype(np.uint64), np.cumsum(sizes) - sizes)
+            ends = np.cumsum(sizes)
+            mixed = (codes[:-1].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + codes[1:]) * np.uint64(0xD6E8FEB86659FD93)
+            bits = np.append(np.uint64(1) << (mixed >> np.uint64(58)), np.uint64(0))
+            bits[ends - 1] = 0  # the last character has no neighbour
+            odd = np.bitwise_xor.reduceat(bits, ends - sizes)
             times = [len(plan(n)) for n in sizes.tolist()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.array(keys, np.uint64).view(np.int64)), pa.array(np.repeat(np.fromiter(texts, np.int64, len(texts)), times)),
@@ -118,12 +123,12 @@ def near_lines(lines: DataFrame, max_edits: int = 2) -> DataFrame:
 
     ``lines`` has ``(line, text)``, the text's hash and the text; repeats do no
     harm. Empty lines are passed over. Lines that share a segment but differ in
-    too many character counts are told apart inside the join, so a large group of
-    similar lines doesn't produce all its pairs.
+    too many pairs of neighbouring characters are told apart inside the join, so a
+    large group of similar lines doesn't produce all its pairs.
     """
     held = _substring_keys(lines, max_edits, False).select("key", F.col("line").alias("a"), F.col("odd").alias("odd_a"))
     asked = _substring_keys(lines, max_edits, True).select("key", F.col("line").alias("b"), F.col("odd").alias("odd_b"))
-    alike = F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 2 * max_edits
+    alike = F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 4 * max_edits
     met = held.join(asked, (held["key"] == asked["key"]) & (F.col("a") != F.col("b")) & alike)
     met = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     met, _ = cut_lineage(lines.sparkSession, met)
