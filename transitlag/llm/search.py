@@ -5,12 +5,17 @@ frequencies and lengths are summed over all shards first, so every shard scores
 with the same weights and the best of each merge into the exact overall result.
 
 Within a shard, documents form blocks. For every query word a block has a highest
-possible score; as in WAND, a block is left out as soon as the sum of these bounds
-cannot beat the k-th best document so far.
+possible score. As in WAND, the search moves from pivot to pivot: the next block
+whose bounds add up to what the k-th best document has so far.
+
+Documents are searched in rounds of 1, 1, 2, 4, ... shards. A round starts with the
+k-th best score of those before it, so it finds about k new documents for a query,
+however many shards it has, and leaves out blocks from the start.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,11 +24,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlag.llm.files import open_file
-from transitlag.session import cut_lineage
+from transitlag.llm.text import uniform
+from transitlag.session import cut_lineage, new_workspace, remove_own_folder
 
 K1, B = 1.2, 0.75
 #: Documents per block, and bytes of text per shard.
 BLOCK, SHARD = 128, 16 << 20
+#: Blocks read between two looks at the limit.
+PIVOTS = 16
+#: Stands for a null id, which comes last.
+NO_ID = 2**63 - 1
 
 
 def _terms(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
@@ -62,8 +72,8 @@ class ShardIndex:
         self.run_start = np.searchsorted(term[order][self.first], np.arange(len(self.terms) + 1))
         self.first = np.append(self.first, len(self.doc))
 
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The best documents and their scores; all that may tie with the k-th are included."""
+    def search(self, terms: np.ndarray, weights: np.ndarray, k: int, limit: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """The best documents that reach ``limit``, and their scores; all that may tie with the k-th are included."""
         if not len(self.terms):
             return np.zeros(0, int), np.zeros(0)
         place = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
@@ -71,19 +81,22 @@ class ShardIndex:
         place, weights = place[known], weights[known]
         runs, weight = _spread(self.run_start[place], self.run_start[place + 1], weights)
         block = self.block[runs]
-        bounds = np.bincount(block, self.most[runs] * weight, self.size // BLOCK + 1)
-        limit, total = 0.0, np.zeros(self.size)
-        # The most promising blocks set a limit; of the others only those whose bound reaches it are read.
-        order = np.argsort(-bounds)
-        for blocks in (order[:2], order[2:8], order[8:]):
+        bounds = np.bincount(block, self.most[runs] * weight, self.size // BLOCK + 1) * (1 + 1e-9)
+        # Without a limit the two most promising blocks set one.
+        total, read, pivots = np.zeros(self.size), np.zeros(len(bounds), bool), np.argsort(-bounds)[:2]
+        if limit > 0:
+            pivots = np.flatnonzero(bounds >= limit)[:PIVOTS]
+        while len(pivots):  # of blocks that are still to be read
             chosen = np.zeros(len(bounds), bool)
-            chosen[blocks] = bounds[blocks] * (1 + 1e-9) >= limit
+            chosen[pivots] = True
+            read |= chosen
             use = chosen[block]
             at, by = _spread(self.first[runs[use]], self.first[runs[use] + 1], weight[use])
             total += np.bincount(self.doc[at], self.score[at] * by, self.size)
             if self.size > k:
-                limit = np.partition(total, -k)[-k]
-        hits = np.flatnonzero((total > 0) & (total >= limit * (1 - 1e-9)))
+                limit = max(limit, np.partition(total, -k)[-k] * (1 - 1e-9))
+            pivots = np.flatnonzero((bounds >= limit) & (bounds > 0) & ~read)[:PIVOTS]
+        hits = np.flatnonzero((total > 0) & (total >= limit))
         return self.at[hits], total[hits]
 
 
@@ -124,9 +137,10 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
             found = [_terms(t) for t in texts]
             terms, counts = np.unique(np.concatenate([t for t, _ in found]), return_counts=True)
             words = sum(int(c.sum()) for _, c in found)
+            none = [0] * len(terms)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([None, *terms.view(np.int64).tolist()], pa.int64()), pa.array([len(texts), *counts.tolist()], pa.int64()),
-                 pa.array([words, *[0] * len(terms)], pa.int64())], ["term", "n", "words"])
+                 pa.array([words, *none], pa.int64()), pa.array([sum(map(len, texts)), *none], pa.int64())], ["term", "n", "words", "letters"])
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,32 +149,59 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([i.as_py()] * len(terms), pa.int64()), pa.array(terms.view(np.int64)), pa.array(counts, pa.int64())], ["query_id", "asked", "times"])
 
-    counted, _ = cut_lineage(spark, docs.mapInArrow(frequencies, "term long, n long, words long"))
-    size, total = counted.where("term IS NULL").agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
+    counted, _ = cut_lineage(spark, docs.mapInArrow(frequencies, "term long, n long, words long, letters long"))
+    size, total, letters = counted.where("term IS NULL").agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("n", "words", "letters")]).first()
     mean = max(total, 1) / max(size, 1)
     held = counted.where("term IS NOT NULL").groupBy("term").agg(F.sum("n").alias("df"))
     asked = queries.select(F.col("query_id").cast("long").alias("query_id"), F.col("text").cast("binary").alias("text"))
     asked = asked.mapInArrow(words, "query_id long, asked long, times long").join(held, F.col("asked") == F.col("term"))
     weight = F.log(1 + (size - F.col("df") + 0.5) / (F.col("df") + 0.5)) * F.col("times")
     asked = asked.groupBy("query_id").agg(F.collect_list("term").alias("terms"), F.collect_list(weight).alias("weights"))
-    # Every shard reads all queries, so they lie in few files.
-    files = cut_lineage(spark, asked.repartition(1 + queries.count() // 50_000))[0].inputFiles()
-
-    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import pyarrow.parquet as pq
-
-        for ids, texts in _shards(batches):
-            index = ShardIndex(texts, mean)
-            for file in files:
-                with open_file(file) as f:
-                    for some in pq.ParquetFile(f).iter_batches(256):
-                        rows = []
-                        for query, terms, weights in zip(some.column(0).to_pylist(), some.column(1), some.column(2)):
-                            hits, scores = index.search(terms.values.to_numpy().view(np.uint64), weights.values.to_numpy(), k)
-                            rows += [(query, ids[d], s) for d, s in zip(hits.tolist(), scores.tolist())]
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.float64()))], ["query_id", "doc_id", "score"])
-
-    found = docs.mapInArrow(best, "query_id long, doc_id long, score double").withColumn("score", F.round("score", 6))
+    asked, _ = cut_lineage(spark, asked)
+
+    # A document's round is drawn by a hash: the last round has half of all documents, the one before a quarter, ...
+    rounds = max(0, math.ceil(math.log2(max(letters, 1) / SHARD))) + 1
+    drawn = F.greatest(F.floor(F.log2(uniform(F.xxhash64("doc_id", "text"), 9))) + rounds, F.lit(0)).cast("int")
+    dealt = f"{new_workspace(spark, 'search')}/documents"
+    docs.withColumn("round", drawn).write.partitionBy("round").parquet(dealt)
+    dealt = spark.read.schema("doc_id long, text binary, round int").parquet(dealt)
+
+    def finder(files: list[str]):
+        def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            import pyarrow.parquet as pq
+
+            for ids, texts in _shards(batches):
+                index = ShardIndex(texts, mean)
+                names = np.array([NO_ID if i is None else i for i in ids])
+                for file in files:
+                    with open_file(file) as f:
+                        for some in pq.ParquetFile(f).iter_batches(256):
+                            rows = []
+                            for query, terms, weights, limit, last in zip(*(some[c] for c in ("query_id", "terms", "weights", "limit", "last"))):
+                                limit = limit.as_py()
+                                hits, scores = index.search(terms.values.to_numpy().view(np.uint64), weights.values.to_numpy(), k, limit - 1e-6)
+                                scores, found = scores.round(6), names[hits]
+                                better = np.flatnonzero((scores > limit) | (scores == limit) & (found <= last.as_py()))
+                                better = better[np.lexsort((found[better], -scores[better]))[:k]]
+                                rows += [(query.as_py(), ids[hits[i]], float(scores[i])) for i in better]
+                            yield pa.RecordBatch.from_arrays(
+                                [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.float64()))], ["query_id", "doc_id", "score"])
+
+        return best
+
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc_nulls_last("doc_id")))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+    top = None
+    for at in range(rounds):
+        if top is None:
+            limited = asked.select("*", F.lit(0.0).alias("limit"), F.lit(NO_ID).alias("last"))
+        else:
+            least = top.where(F.col("rank") == k).select(F.col("query_id").alias("q"), F.col("score").alias("limit"), F.coalesce("doc_id", F.lit(NO_ID)).alias("last"))
+            limited = asked.join(least, F.col("query_id").eqNullSafe(F.col("q")), "left").drop("q").fillna({"limit": 0.0, "last": NO_ID})
+        # Every shard reads all queries, so they lie in few files.
+        limited, folder = cut_lineage(spark, limited.repartition(1 + asked.count() // 50_000))
+        found = dealt.where(F.col("round") == at).select("doc_id", "text").mapInArrow(finder(limited.inputFiles()), "query_id long, doc_id long, score double")
+        if top is not None:
+            found = found.unionByName(top.drop("rank"))
+        top, _ = cut_lineage(spark, found.withColumn("rank", rank).where(F.col("rank") <= k))
+        remove_own_folder(spark, folder)
+    return top.select("query_id", "rank", "doc_id", "score")
