@@ -27,7 +27,8 @@ def path(name: str) -> str:
 def test_ids_and_text_equal_the_library(name, stretch, run, monkeypatch):
     monkeypatch.setattr(bpe, "STRETCH", stretch)
     monkeypatch.setattr(bpe, "RUN", run)
-    library, encoder, decoder = Tokenizer.from_file(path(name)), bpe.Encoder(path(name)), bpe.Decoder(path(name))
+    library, encoder = Tokenizer.from_file(path(name)), bpe.Encoder(path(name))
+    decoder = bpe.Decoder(library)
     pick = random.Random(4)
     texts = ["", "x" * 9000, " " * 500, *("".join(pick.choices(PIECES, k=pick.choice([3, 40, 300]))) for _ in range(400))]
     for text in texts:
@@ -47,6 +48,26 @@ def test_short_words_are_merged_as_long_runs_are(monkeypatch):
     assert np.frombuffer(ids[0], "<u4").tolist() == encoder.library.encode("one two one", add_special_tokens=False).ids
 
 
+def test_memory_for_words_is_bounded_by_bytes(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 100_000)
+    encoder, pick = bpe.Encoder(path(FILES[0])), random.Random(2)
+    for _ in range(30):
+        text = " ".join("".join(pick.choices("abcdefgh", k=pick.choice([5, 3000]))) for _ in range(20))
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == encoder.library.encode(text, add_special_tokens=False).ids
+        assert sum(4 * len(w) + len(i) + bpe.ENTRY for w, i in encoder.items()) <= encoder.remembered <= 100_000
+
+
+def test_encoded_rows(spark, monkeypatch):
+    monkeypatch.setattr(bpe, "BATCH", 50)
+    rows = [(i, f"text {i} " * (i % 9), "clash") for i in range(40)] + [(None, "no id", None), (3, None, None), (3, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, ids string").repartition(3)
+    library = Tokenizer.from_file(path(FILES[0]))
+    want = [(i, library.encode(t or "", add_special_tokens=False).ids) for i, t, _ in rows]
+    found = bpe.encode_documents(docs, path(FILES[0])).collect()
+    assert sorted((str(r.doc_id), np.frombuffer(r.ids, "<u4").tolist(), r.decoded) for r in found) == sorted((str(i), ids, library.decode(ids)) for i, ids in want)
+    assert bpe.encode_documents(docs.limit(0), path(FILES[0])).count() == 0
+
+
 def test_token_files_hold_every_document_in_order(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(token_files, "FRAME", 300)
     rows = [(i, f"text {i} " * (i % 40), "clash") for i in range(120)] + [(None, None, None), (7, "again", None)]

@@ -28,8 +28,10 @@ from pyspark.sql import functions as F
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Characters handled at once, and the longest run of them without a space that is encoded whole.
 STRETCH, RUN = 1 << 16, 1 << 12
-#: Different words whose ids a task remembers.
-REMEMBERED = 600_000
+#: Bytes that a task may spend on remembering the ids of words, and about what an entry needs besides its contents.
+REMEMBERED, ENTRY = 48 << 20, 200
+#: Characters of text that are turned into one batch of results, besides the last text's.
+BATCH = 1 << 20
 
 
 #: How byte-level tokenizers split a text into words.
@@ -90,6 +92,7 @@ class Encoder(dict):
         self.words = re.compile(f"[^{SPACE}]+" if self.spaces_vanish else f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
         self.word_end = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
 
+        self.remembered = 0
         self.direct = self._direct(spec, special)
 
     @staticmethod
@@ -109,6 +112,11 @@ class Encoder(dict):
     def __missing__(self, word: str) -> bytes:
         code = b"".join(self.run(word))
         if len(word) <= RUN:
+            size = 4 * len(word) + len(code) + ENTRY
+            if self.remembered + size > REMEMBERED:
+                self.clear()
+                self.remembered = 0
+            self.remembered += size
             self[word] = code
         return code
 
@@ -124,8 +132,6 @@ class Encoder(dict):
         if self.direct:
             whole = lambda t: np.asarray(self.direct.encode_to_numpy(t, allowed_special="all"), "<u4").tobytes()
             return [whole(t) if len(t) <= STRETCH else b"".join(self.stream(t)) for t in texts]
-        if len(self) >= REMEMBERED:
-            self.clear()
         return [b"".join(map(self.__getitem__, self.split(t)) if len(t) <= STRETCH else self.stream(t)) for t in texts]
 
     def stream(self, text: str) -> Iterator[bytes]:
@@ -191,12 +197,9 @@ class Encoder(dict):
 
 
 class Decoder:
-    """Turns ids back into text, piece by piece."""
+    """Turns the ids of a ``tokenizers.Tokenizer`` back into text, piece by piece."""
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        library = Tokenizer.from_file(path)
+    def __init__(self, library):
         vocabulary = library.get_vocab(with_added_tokens=True)
         tokens = [""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
@@ -229,15 +232,20 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     empty and has no tokens. Other columns are dropped; repeated rows stay.
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, decoder = Encoder(tokenizer), Decoder(tokenizer)
+        encoder = Encoder(tokenizer)
+        decoder = Decoder(encoder.library)
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
-                ids = encoder.encode([t or "" for t in part.column(1).to_pylist()])
-                texts = ["".join(decoder.stream([i])) for i in ids]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()), pa.array(texts, pa.string())],
-                    ["doc_id", "n_tokens", "ids", "decoded"])
+            at, names, ids, texts, size = 0, batch.column(0), [], [], 0
+            for row, text in enumerate(batch.column(1), 1):
+                text = text.as_py() or ""
+                ids += encoder.encode([text])
+                texts.append("".join(decoder.stream(ids[-1:])))
+                size += len(text)
+                if size >= BATCH or row == len(batch):
+                    yield pa.RecordBatch.from_arrays(
+                        [names[at:row], pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()), pa.array(texts, pa.string())],
+                        ["doc_id", "n_tokens", "ids", "decoded"])
+                    at, ids, texts, size = row, [], [], 0
 
     narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return narrow.mapInArrow(work, "doc_id long, n_tokens long, ids binary, decoded string")
