@@ -524,3 +524,64 @@ SELECT feed, DATE '2026-05-04' AS version, NULLIF(stop_id, '') AS stop_id, NULLI
        NULLIF(stop_name, '') AS stop_name, stop_lat, stop_lon
 FROM timetable_stops
 """
+
+# ---------------------------------------------------------------------------
+# Every ping of a trip against every call on every service date around it.
+SERVICE_DAY_ARRIVALS_SQL = f"""
+WITH calls AS (
+  SELECT DISTINCT trip_id, stop_id, stop_sequence, stop_lat, stop_lon, {_clock_seconds('arrival_time')} AS seconds
+  FROM ({STOP_CALLS_WITH_COORDINATES_SQL})),
+pairs AS (
+  SELECT c.trip_id, c.stop_id, c.stop_sequence, CAST(p.actual_arrival_time AS DATE) - k AS service_date, p.actual_arrival_time,
+         CAST(CAST(p.actual_arrival_time AS DATE) - k AS TIMESTAMP) + to_seconds(c.seconds) AS planned_arrival_time,
+         p.route_id, {_DISTANCE} AS min_distance
+  FROM ({STAGE_VEHICLE_POSITIONS_SQL}) p JOIN calls c ON p.trip_id = c.trip_id, (SELECT unnest(range(-1, 4))::INTEGER AS k)
+  WHERE c.seconds IS NOT NULL)
+SELECT trip_id, stop_id, stop_sequence, service_date, planned_arrival_time, actual_arrival_time, route_id, min_distance,
+       date_diff('minute', planned_arrival_time, actual_arrival_time) AS delay_minutes
+FROM pairs
+WHERE min_distance IS NOT NULL AND abs(date_diff('second', planned_arrival_time, actual_arrival_time)) <= 3600
+QUALIFY row_number() OVER (
+    PARTITION BY trip_id, stop_id, stop_sequence, service_date, planned_arrival_time
+    ORDER BY min_distance, abs(date_diff('second', planned_arrival_time, actual_arrival_time)), actual_arrival_time) = 1
+"""
+
+SEGMENT_RUNNING_TIMES_SQL = f"""
+WITH visits AS (
+  SELECT route_id, trip_id, position_date, stop_sequence, stop_id,
+         min(actual_arrival_time) AS seen, min(planned_arrival_time) AS planned
+  FROM ({MART_SLICE_SQL}) GROUP BY ALL),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY route_id, trip_id, position_date ORDER BY stop_sequence, stop_id) AS n FROM visits),
+segments AS (
+  SELECT a.route_id, a.stop_id AS from_stop_id, b.stop_id AS to_stop_id, CAST(hour(a.planned) AS INTEGER) AS hour,
+         date_diff('second', a.planned, b.planned) AS planned_s, date_diff('second', a.seen, b.seen) AS observed_s
+  FROM numbered a JOIN numbered b ON a.route_id IS NOT DISTINCT FROM b.route_id AND a.trip_id = b.trip_id
+    AND a.position_date IS NOT DISTINCT FROM b.position_date AND b.n = a.n + 1)
+SELECT route_id, from_stop_id, to_stop_id, hour, count(*) AS runs, avg(planned_s) AS planned_s, avg(observed_s) AS observed_s,
+       quantile_cont(observed_s, 0.5) AS median_observed_s
+FROM segments GROUP BY ALL
+"""
+
+
+def _wait(times: str) -> str:
+    gaps = f"list_transform(range(2, len({times}) + 1), lambda i: {times}[i] - {times}[i - 1])"
+    return f"list_sum(list_transform({gaps}, lambda g: g * g)) / nullif(2 * list_sum({gaps}), 0) / 60"
+
+
+EXCESS_WAIT_BY_STOP_SQL = f"""
+WITH planned AS (
+  SELECT trip_id, stop_id, min(arrival_seconds % 86400) AS planned FROM ({ELIGIBLE_CALLS_SQL}) GROUP BY ALL),
+seen AS (
+  SELECT trip_id, stop_id, position_date, min(date_diff('second', CAST(position_date AS TIMESTAMP), actual_arrival_time)) AS seen
+  FROM ({PUNCTUALITY_MART_SQL}) GROUP BY ALL),
+stops AS (
+  SELECT r.route_id, t.direction_id, p.stop_id, r.service_date, count(*) AS scheduled, count(s.seen) AS observed,
+         list_sort(list(p.planned)) AS planned, coalesce(list_sort(list(s.seen) FILTER (s.seen IS NOT NULL)), []) AS seen
+  FROM ({_RUNS}) r JOIN timetable_trips t ON t.trip_id = r.trip_id JOIN planned p ON p.trip_id = r.trip_id
+  LEFT JOIN seen s ON s.trip_id = r.trip_id AND s.stop_id = p.stop_id AND s.position_date = r.service_date
+  GROUP BY 1, 2, 3, 4)
+SELECT route_id, direction_id, stop_id, service_date, scheduled, observed, {_wait('planned')} AS planned_wait,
+       {_wait('seen')} AS observed_wait, {_wait('seen')} - {_wait('planned')} AS excess_wait
+FROM stops WHERE scheduled >= 2
+"""

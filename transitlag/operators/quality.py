@@ -8,6 +8,7 @@ stops listed twice, and scheduled runs that no vehicle reported.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -283,14 +284,14 @@ def shared_stop_conflicts(stops: DataFrame) -> DataFrame:
     )
 
 
-def scheduled_runs(trips: DataFrame, start_date: DateLike, end_date: DateLike) -> DataFrame:
-    """Each trip's service dates in a range, from its service pattern.
+def scheduled_runs(trips: DataFrame, start_date: DateLike, end_date: DateLike, keep: Sequence[str] = ()) -> DataFrame:
+    """Each trip's service dates in a range, from its service pattern; ``keep`` names further columns of the trip.
 
     Dates are generated per trip row with ``sequence``/``explode``, so the
     expansion stays a narrow, per-row step rather than a join.
     """
     days = F.explode(F.sequence(F.lit(_date(start_date)), F.lit(_date(end_date)))).alias("service_date")
-    runs = trips.select("trip_id", "route_id", "feed", "service_id", days)
+    runs = trips.select("trip_id", "route_id", "feed", "service_id", *keep, days)
     iso = F.weekday("service_date") + 1
     rule = F.lit(False)
     for service, weekdays in SERVICE_WEEKDAYS.items():

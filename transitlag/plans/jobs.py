@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlag.inputs import read_table
-from transitlag.operators import arrivals, pings, quality, reports, schedule
+from transitlag.operators import arrivals, headways, pings, quality, reports, schedule, service_days
 from transitlag.plans import daily, store
 from transitlag.schemas import ARRIVAL_KEY, MART, PING_KEY, STAGED_PINGS
 from transitlag.session import cut_lineage, new_workspace
@@ -156,6 +156,12 @@ def mart_slice(spark: SparkSession, folder: str, start_date=None, end_date=None,
     return reports.mart_slice(punctuality_mart(spark, folder), start_date, end_date, routes)
 
 
+def service_day_arrivals(spark: SparkSession, folder: str, window: int = 60) -> DataFrame:
+    """Arrivals at every call of every service day, night and end stops included, near the planned time."""
+    calls = schedule.stop_calls_with_coordinates(_stops(spark, folder), _stop_times(spark, folder))
+    return service_days.service_day_arrivals(_staged(spark, folder), calls, window)
+
+
 # --- reports -----------------------------------------------------------------
 
 def arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,6 +243,20 @@ def delay_by_route_direction(spark, folder, start_date=None, end_date=None, rout
                                             _trips(spark, folder))
 
 
+def segment_running_times(spark, folder, start_date=None, end_date=None, routes=None, mart=None):
+    """Planned and observed times from stop to stop, to replan timetables and find slow stretches."""
+    return headways.segment_running_times(_window(spark, folder, mart, start_date, end_date, routes))
+
+
+def excess_wait_by_stop(spark: SparkSession, folder: str, start_date=None, end_date=None, mart: str | None = None) -> DataFrame:
+    """How much longer passengers wait than planned, because buses bunch or fail to appear."""
+    if start_date is None or end_date is None:
+        lo, hi = archive_days(_raw(spark, folder))
+        start_date, end_date = start_date or lo, end_date or hi
+    calls = schedule.eligible_calls(schedule.stop_calls_with_coordinates(_stops(spark, folder), _stop_times(spark, folder)))
+    return headways.excess_wait_by_stop(_trips(spark, folder), calls, _mart(spark, folder, mart), start_date, end_date)
+
+
 def arrival_match_quality(spark: SparkSession, folder: str) -> DataFrame:
     return reports.arrival_match_quality(_mart(spark, folder))
 

@@ -79,6 +79,8 @@ def write_partitioned(
 
 
 def _literal(v) -> str:
+    if v is None:
+        return "NULL"
     if isinstance(v, (dt.date, dt.datetime)):
         return f"'{v.isoformat()}'"
     if isinstance(v, str):
@@ -88,8 +90,8 @@ def _literal(v) -> str:
 
 def clear_partitions(spark: SparkSession, path: str, schema: T.StructType, partition_col: str,
                      values: Iterable) -> None:
-    """Empty the given partitions of a stored table (null values are skipped)."""
-    values = [v for v in values if v is not None]
+    """Empty the given partitions of a stored table; None stands for the partition of null values."""
+    values = list(values)
     if not values or not path_exists(spark, path):
         return
     name = f"store_{uuid.uuid4().hex[:12]}"

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from transitlag.operators.timetable_changes import timetable_changes
 from transitlag.plans import store
-from transitlag.schemas import MEMBER_SCHEMAS
+from transitlag.schemas import MEMBER_SCHEMAS, STOP_TIMES
 from transitlag.session import cut_lineage
 
 MEMBER = T.StructType([
@@ -141,6 +142,14 @@ def write_csv_copies(rows: DataFrame, root: str) -> None:
     w.option("emptyValue", "").csv(root)
 
 
+def compare_copies(spark: SparkSession, root: str, old_version, new_version) -> DataFrame:
+    """What changed in the stop times between two dated copies below ``root``, call by call."""
+    schema = T.StructType([*STOP_TIMES.fields, T.StructField("version", T.DateType())])
+    copies = read_csv_by_header(spark, root, schema)
+    old, new = (copies.where(F.col("version") == F.lit(v).cast("date")) for v in (old_version, new_version))
+    return timetable_changes(old, new)
+
+
 def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """A headed CSV read by column name; declared columns are cast, the rest stay text.
 
