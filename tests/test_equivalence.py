@@ -6,7 +6,7 @@ import pytest
 
 from frames import assert_same_bag, duck, duck_rows, spark_rows
 from transitlag.inputs import read_table
-from transitlag.operators import arrivals, pings, quality, reports, schedule
+from transitlag.operators import arrivals, headways, pings, quality, reports, schedule, service_days
 from transitlag.operators import equivalent_sql as Q
 
 FOLDERS = ["sf0.01", "odd"]
@@ -77,6 +77,20 @@ def test_quality(tables):
            "quarantine")
 
 
+@pytest.mark.parametrize("window", [0, 60, 719])
+def test_service_day_arrivals(tables, window):
+    calls = schedule.stop_calls_with_coordinates(tables["stops"], tables["st"])
+    found = service_days.service_day_arrivals(tables["staged"], calls, window)
+    _check(tables, found, Q.SERVICE_DAY_ARRIVALS_SQL.replace("<= 3600", f"<= {60 * window}"), f"window {window}")
+
+
+def test_headways(tables):
+    lo, hi = (tables["con"].execute(f"SELECT {day}").fetchone()[0] for day in (Q.ARCHIVE_FIRST_DAY, Q.ARCHIVE_LAST_DAY))
+    eligible = schedule.eligible_calls(schedule.stop_calls_with_coordinates(tables["stops"], tables["st"]))
+    _check(tables, headways.segment_running_times(reports.mart_slice(tables["mart"], lo, hi)), Q.SEGMENT_RUNNING_TIMES_SQL, "segments")
+    _check(tables, headways.excess_wait_by_stop(tables["trips"], eligible, tables["mart"], lo, hi), Q.EXCESS_WAIT_BY_STOP_SQL, "waits")
+
+
 def test_snapshot_lines(tables, spark, data_dir, request):
     from transitlag.sources import snapshots
 

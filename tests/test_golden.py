@@ -61,11 +61,11 @@ def test_output_independent_of_input_order_and_partitioning(spark):
 
 
 def test_trip_under_two_routes_gets_a_minimum_per_route(spark):
-    extra = golden.PINGS + [(1774224370, "A", "R9", 3.11, 101.6001, "V9")]
+    extra = golden.PINGS + [(1774224380, "A", "R9", 3.11, 101.6001, "V9")]
     staged = pings.stage_pings(golden.raw_pings(spark, extra))
     mart = arrivals.punctuality_mart(staged, golden.stops(spark), golden.stop_times(spark))
     routes = {r.route_id for r in mart.filter("trip_id = 'A' AND stop_id = 'st2'").collect()}
-    assert "R1" in routes
+    assert routes == {"R1", "R9"}
 
 
 def test_null_coordinates_never_win(spark):

@@ -585,3 +585,9 @@ SELECT route_id, direction_id, stop_id, service_date, scheduled, observed, {_wai
        {_wait('seen')} AS observed_wait, {_wait('seen')} - {_wait('planned')} AS excess_wait
 FROM stops WHERE scheduled >= 2
 """
+
+DELAY_SUMS_SQL = f"""
+SELECT position_date, route_id, CAST(hour(planned_arrival_time) AS INTEGER) AS hour, stop_lat, stop_lon,
+       sum(date_diff('minute', planned_arrival_time, actual_arrival_time))::BIGINT AS total_delay, count(*) AS arrivals
+FROM ({PUNCTUALITY_MART_SQL}) WHERE planned_arrival_time IS NOT NULL GROUP BY ALL
+"""

@@ -250,3 +250,18 @@ def approx_delay_quantiles_by_route(mart: DataFrame, accuracy: int = 10_000) ->
         F.col("q")[1].cast("bigint").alias("p90"),
         F.col("q")[2].cast("bigint").alias("p95"),
     )
+
+
+def delay_sums(mart: DataFrame) -> DataFrame:
+    """Summed delays and arrivals per day, route, planned hour and stop position, from which the other means add up.
+
+    Arrivals without a planned time have a null hour and no total.
+    """
+    return with_delay(mart).groupBy("position_date", "route_id", F.hour("planned_arrival_time").alias("hour"), "stop_lat", "stop_lon").agg(
+        F.sum("delay").alias("total_delay"), F.count(F.lit(1)).alias("arrivals"))
+
+
+def delay_by_route_from_sums(sums: DataFrame) -> DataFrame:
+    """``delay_by_route`` from rows of ``delay_sums``."""
+    timed = F.sum(F.when(F.col("total_delay").isNotNull(), F.col("arrivals")))
+    return sums.groupBy("route_id").agg((F.sum("total_delay") / timed).alias("avg_delay"), F.sum("arrivals").alias("arrivals"))

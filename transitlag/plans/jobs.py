@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlag.inputs import read_table
-from transitlag.operators import arrivals, headways, pings, quality, reports, schedule, service_days
+from transitlag.operators import arrivals, forecasts, headways, pings, quality, reports, schedule, service_days
 from transitlag.plans import daily, store
 from transitlag.schemas import ARRIVAL_KEY, MART, PING_KEY, STAGED_PINGS
 from transitlag.session import cut_lineage, new_workspace
@@ -243,6 +243,14 @@ def delay_by_route_direction(spark, folder, start_date=None, end_date=None, rout
                                             _trips(spark, folder))
 
 
+def forecast_arrival_delays(spark: SparkSession, folder: str, split_date=None, horizon: int = 10, mart: str | None = None) -> DataFrame:
+    """Expected delays from ``split_date`` on, learned from the days before; by default from the middle day of the archive."""
+    if split_date is None:
+        lo, hi = archive_days(_raw(spark, folder))
+        split_date = lo + (hi - lo + dt.timedelta(days=1)) // 2
+    return forecasts.forecast_arrival_delays(_mart(spark, folder, mart), split_date, horizon)
+
+
 def segment_running_times(spark, folder, start_date=None, end_date=None, routes=None, mart=None):
     """Planned and observed times from stop to stop, to replan timetables and find slow stretches."""
     return headways.segment_running_times(_window(spark, folder, mart, start_date, end_date, routes))

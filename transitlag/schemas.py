@@ -69,6 +69,16 @@ MART = T.StructType([
 MART_COLUMNS = [f.name for f in MART.fields]
 ARRIVAL_KEY = ["position_timestamp", "trip_id", "stop_id"]
 
+DELAY_SUMS = T.StructType([
+    T.StructField("position_date", T.DateType()),
+    T.StructField("route_id", T.StringType()),
+    T.StructField("hour", T.IntegerType()),
+    T.StructField("stop_lat", T.DoubleType()),
+    T.StructField("stop_lon", T.DoubleType()),
+    T.StructField("total_delay", T.LongType()),
+    T.StructField("arrivals", T.LongType()),
+])
+
 STOPS = T.StructType([
     T.StructField("feed", T.StringType()),
     T.StructField("stop_id", T.StringType()),
