@@ -16,6 +16,7 @@ import codecs
 import json
 import os
 import re
+import string
 import unicodedata
 from collections.abc import Iterable, Iterator
 
@@ -29,7 +30,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Characters handled at once, and the longest run of them without a space that is encoded whole.
 STRETCH, RUN = 1 << 16, 1 << 12
 #: Bytes that a task may spend on remembering the ids of words, and about what an entry needs besides its contents.
-REMEMBERED, ENTRY = 48 << 20, 200
+REMEMBERED, ENTRY = 64 << 20, 200
 #: Characters of text that are turned into one batch of results, besides the last text's.
 BATCH = 1 << 20
 
@@ -92,8 +93,10 @@ class Encoder(dict):
         self.words = re.compile(f"[^{SPACE}]+" if self.spaces_vanish else f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
         self.word_end = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
 
-        self.remembered = 0
+        # Words seen lately, and those before them; each may fill half of the memory.
+        self.remembered, self.older = 0, {}
         self.direct = self._direct(spec, special)
+        self.letters = self._letters()
 
     @staticmethod
     def _direct(spec: dict, special: dict[str, int]):
@@ -109,11 +112,21 @@ class Encoder(dict):
         ranks = {bytes(byte[c] for c in t): i for t, i in vocabulary.items() if t not in special}
         return tiktoken.Encoding("direct", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens=special)
 
+    def _letters(self) -> dict[int, str] | None:
+        """What ASCII letters turn into, if each does so on its own and a run of them stays one piece; else None."""
+        change = self.library.normalizer.normalize_str if self.library.normalizer else str
+        table = str.maketrans({c: change(c) for c in string.ascii_letters})
+        pieces = self.library.pre_tokenizer.pre_tokenize_str(change(string.ascii_letters))
+        return table if [p for p, _ in pieces] == [string.ascii_letters.translate(table)] else None
+
     def __missing__(self, word: str) -> bytes:
-        code = b"".join(self.run(word))
+        code = self.older.get(word)
+        if code is None:
+            code = b"".join(self.run(word))
         if len(word) <= RUN:
             size = 4 * len(word) + len(code) + ENTRY
-            if self.remembered + size > REMEMBERED:
+            if self.remembered + size > REMEMBERED // 2:
+                self.older = dict(self)
                 self.clear()
                 self.remembered = 0
             self.remembered += size
@@ -157,6 +170,9 @@ class Encoder(dict):
 
     def _symbols(self, text: str) -> Iterator[tuple[str, bool]]:
         """Stretches of byte-level symbols, and whether the word they belong to ends with them."""
+        if self.letters and len(text) <= RUN and text.isascii() and text.isalpha():
+            yield text.translate(self.letters), True
+            return
         at = 0
         while at < len(text):
             cut = next((i for i in range(at + STRETCH, len(text)) if self._divisible(text[i - 4 : i + 4])), len(text))
