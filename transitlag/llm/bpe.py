@@ -30,7 +30,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Characters handled at once, and the longest run of them without a space that is encoded whole.
 STRETCH, RUN = 1 << 16, 1 << 12
 #: Bytes that a task may spend on remembering the ids of words, and about what an entry needs besides its contents.
-REMEMBERED, ENTRY = 64 << 20, 200
+REMEMBERED, ENTRY = 96 << 20, 200
 #: Characters of text that are turned into one batch of results, besides the last text's.
 BATCH = 1 << 20
 
