@@ -591,3 +591,39 @@ SELECT position_date, route_id, CAST(hour(planned_arrival_time) AS INTEGER) AS h
        sum(date_diff('minute', planned_arrival_time, actual_arrival_time))::BIGINT AS total_delay, count(*) AS arrivals
 FROM ({PUNCTUALITY_MART_SQL}) WHERE planned_arrival_time IS NOT NULL GROUP BY ALL
 """
+
+POLLING_OUTAGES_SQL = f"""
+WITH gaps AS (
+  SELECT * FROM (SELECT poll_epoch AS last_poll, lead(poll_epoch) OVER (ORDER BY poll_epoch) AS next_poll
+                 FROM (SELECT DISTINCT poll_epoch FROM vehicle_positions))
+  WHERE next_poll - last_poll > 30),
+spans AS (SELECT trip_id, min(s) AS a, max(s) AS b FROM (SELECT trip_id, {_clock_seconds('arrival_time')} AS s FROM timetable_stop_times)
+          WHERE s IS NOT NULL GROUP BY 1),
+runs AS (
+  SELECT DISTINCT trip_id, d, epoch(d)::BIGINT - 28800 + a AS starts, epoch(d)::BIGINT - 28800 + b AS ends
+  FROM timetable_trips JOIN spans USING (trip_id),
+       generate_series({ARCHIVE_FIRST_DAY} - INTERVAL 5 DAY, {ARCHIVE_LAST_DAY} + INTERVAL 1 DAY, INTERVAL 1 DAY) g(d)
+  WHERE (service_id = 'WD' AND isodow(d) BETWEEN 1 AND 5) OR (service_id = 'WE' AND isodow(d) IN (6, 7)))
+SELECT last_poll, next_poll, CAST(ceil((next_poll - last_poll) / 30.0) - 1 AS BIGINT) AS missed_polls,
+       count(trip_id) AS affected_runs, count(trip_id) FILTER (starts > last_poll AND ends < next_poll) AS hidden_runs
+FROM gaps LEFT JOIN runs ON starts < next_poll AND ends > last_poll GROUP BY 1, 2
+"""
+
+_SINGLE_CALLS = "(trip_id, stop_id) NOT IN (SELECT (trip_id, stop_id) FROM timetable_stop_times GROUP BY trip_id, stop_id HAVING count(DISTINCT stop_sequence) > 1)"
+
+TRIP_TURNAROUNDS_SQL = f"""
+WITH seen AS (
+  SELECT a.*, p.vehicle_id FROM ({SERVICE_DAY_ARRIVALS_SQL}) a JOIN ({STAGE_VEHICLE_POSITIONS_SQL}) p USING (trip_id, actual_arrival_time)
+  WHERE p.vehicle_id IS NOT NULL),
+placed AS (
+  SELECT *, row_number() OVER (run ORDER BY actual_arrival_time, planned_arrival_time, stop_sequence, stop_id) AS n, count(*) OVER run AS size
+  FROM (SELECT * FROM seen WHERE {_SINGLE_CALLS}) WINDOW run AS (PARTITION BY vehicle_id, service_date, trip_id)),
+runs AS (
+  SELECT vehicle_id, service_date, trip_id, a.actual_arrival_time AS begins, a.delay_minutes AS delay_after,
+         b.actual_arrival_time AS ends, b.delay_minutes AS delay_at_end
+  FROM placed a JOIN placed b USING (vehicle_id, service_date, trip_id) WHERE a.n = 1 AND b.n = b.size)
+SELECT vehicle_id, service_date, trip_id, lag(trip_id) OVER day AS previous_trip_id,
+       date_diff('second', lag(ends) OVER day, begins) AS layover_s, lag(delay_at_end) OVER day AS delay_before, delay_after
+FROM runs WINDOW day AS (PARTITION BY vehicle_id, service_date ORDER BY begins, ends, trip_id)
+QUALIFY previous_trip_id IS NOT NULL
+"""

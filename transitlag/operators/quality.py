@@ -284,6 +284,15 @@ def shared_stop_conflicts(stops: DataFrame) -> DataFrame:
     )
 
 
+def runs_on(date: Column) -> Column:
+    """Whether the service pattern ``service_id`` runs on a date; unknown patterns never do."""
+    iso = F.weekday(date) + 1
+    rule = F.lit(False)
+    for service, weekdays in SERVICE_WEEKDAYS.items():
+        rule = rule | ((F.col("service_id") == service) & iso.isin(weekdays))
+    return rule
+
+
 def scheduled_runs(trips: DataFrame, start_date: DateLike, end_date: DateLike, keep: Sequence[str] = ()) -> DataFrame:
     """Each trip's service dates in a range, from its service pattern; ``keep`` names further columns of the trip.
 
@@ -292,13 +301,9 @@ def scheduled_runs(trips: DataFrame, start_date: DateLike, end_date: DateLike, k
     """
     days = F.explode(F.sequence(F.lit(_date(start_date)), F.lit(_date(end_date)))).alias("service_date")
     runs = trips.select("trip_id", "route_id", "feed", "service_id", *keep, days)
-    iso = F.weekday("service_date") + 1
-    rule = F.lit(False)
-    for service, weekdays in SERVICE_WEEKDAYS.items():
-        rule = rule | ((F.col("service_id") == service) & iso.isin(weekdays))
     # A reversed range would be counted backwards; it holds no date.
     in_range = F.col("service_date").between(F.lit(_date(start_date)), F.lit(_date(end_date)))
-    return runs.filter(rule & in_range).drop("service_id")
+    return runs.filter(runs_on(F.col("service_date")) & in_range).drop("service_id")
 
 
 def unobserved_trip_runs(trips: DataFrame, staged: DataFrame, start_date: DateLike, end_date: DateLike) -> DataFrame:

@@ -7,6 +7,8 @@ so a trip may pass midnight and a stop may be visited twice.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,14 +20,14 @@ COLUMNS = ["trip_id", "stop_id", "stop_sequence", "service_date", "planned_arriv
            "min_distance", "delay_minutes"]
 
 
-def service_day_arrivals(staged: DataFrame, calls: DataFrame, window: int = 60) -> DataFrame:
+def service_day_arrivals(staged: DataFrame, calls: DataFrame, window: int = 60, keep: Sequence[str] = ()) -> DataFrame:
     """The closest ping to each call's stop, at most ``window`` minutes (below 720) from the planned time.
 
     ``calls`` are those of ``stop_calls_with_coordinates``. A planned time is the
     service date's midnight plus the call's clock, so 24:10:00 falls on the next
     day. Equal distances go to the ping nearest to the plan, then to the earliest.
     Calls without a clock or coordinates, and calls that no ping came near in time,
-    have no row.
+    have no row. ``keep`` names further columns of the ping to return.
 
     The day is cut into equal stretches no shorter than the window. A call is
     looked up in its own stretch and both neighbours, so pings meet only the calls
@@ -43,7 +45,7 @@ def service_day_arrivals(staged: DataFrame, calls: DataFrame, window: int = 60)
 
     clock = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("actual_arrival_time"))
     pings = staged.where("trip_id IS NOT NULL AND actual_arrival_time IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL")
-    pings = pings.select("trip_id", "route_id", "latitude", "longitude", "actual_arrival_time", clock.alias("clock"))
+    pings = pings.select("trip_id", "route_id", "latitude", "longitude", "actual_arrival_time", clock.alias("clock"), *keep)
     pings = pings.withColumn("stretch", stretch(F.pmod("clock", F.lit(DAY))))
 
     # Within half a day only one service date can be meant.
@@ -56,4 +58,4 @@ def service_day_arrivals(staged: DataFrame, calls: DataFrame, window: int = 60)
     date = F.date_add(F.lit("1970-01-01").cast("date"), F.col("day").cast("int"))
     best = best.withColumn("service_date", date)
     best = best.withColumn("planned_arrival_time", F.timestamp_add("SECOND", F.col("arrival_seconds"), F.col("service_date").cast("timestamp_ntz")))
-    return best.withColumn("delay_minutes", delay_minutes("actual_arrival_time", "planned_arrival_time")).select(*COLUMNS)
+    return best.withColumn("delay_minutes", delay_minutes("actual_arrival_time", "planned_arrival_time")).select(*COLUMNS, *keep)

@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlag.inputs import read_table
-from transitlag.operators import arrivals, forecasts, headways, pings, quality, reports, schedule, service_days
+from transitlag.operators import arrivals, forecasts, headways, outages, pings, planning, quality, reports, schedule, service_days
 from transitlag.plans import daily, store
-from transitlag.schemas import ARRIVAL_KEY, MART, PING_KEY, STAGED_PINGS
+from transitlag.schemas import ARRIVAL_KEY, MART, PING_KEY, STAGED_PINGS, STOP_TIMES
 from transitlag.session import cut_lineage, new_workspace
-from transitlag.sources import payloads, snapshots
+from transitlag.sources import payloads, snapshots, timetables
 
 LOCAL_OFFSET_S = 8 * 3600  # the network's local time is UTC+8
 
@@ -162,6 +162,30 @@ def service_day_arrivals(spark: SparkSession, folder: str, window: int = 60) ->
     return service_days.service_day_arrivals(_staged(spark, folder), calls, window)
 
 
+def trip_turnarounds(spark: SparkSession, folder: str, window: int = 60) -> DataFrame:
+    """How lateness passes from a vehicle's trip to its next, to plan layovers that absorb it."""
+    calls = schedule.stop_calls_with_coordinates(_stops(spark, folder), _stop_times(spark, folder))
+    found = service_days.service_day_arrivals(_staged(spark, folder), calls, window, keep=["vehicle_id"])
+    return planning.trip_turnarounds(found, _stop_times(spark, folder))
+
+
+def propose_timetable(spark: SparkSession, folder: str, window: int = 60, start_date=None, end_date=None,
+                      target: str | None = None) -> DataFrame:
+    """A timetable that follows what buses achieved in a date range, by default all days of the archive.
+
+    It is written below ``target`` as headed CSV, one folder per feed, which the
+    timetable load can read, and returned as read back.
+    """
+    if start_date is None or end_date is None:
+        lo, hi = archive_days(_raw(spark, folder))
+        start_date, end_date = start_date or lo, end_date or hi
+    days = F.col("service_date").between(F.lit(start_date).cast("date"), F.lit(end_date).cast("date"))
+    found = service_day_arrivals(spark, folder, window).where(days)
+    target = target or f"{new_workspace(spark, 'proposal')}/stop_times"
+    timetables.write_csv_copies(planning.propose_timetable(_stop_times(spark, folder), found), target, ["feed"])
+    return timetables.read_csv_by_header(spark, target, STOP_TIMES)
+
+
 # --- reports -----------------------------------------------------------------
 
 def arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
@@ -341,6 +365,11 @@ def shared_stop_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.shared_stop_conflicts(_stops(spark, folder))
 
 
+def polling_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps in polling and the trips they hide, so that lost data is not taken for buses that did not run."""
+    return outages.polling_outages(_raw(spark, folder), _trips(spark, folder), _stop_times(spark, folder))
+
+
 def unobserved_trip_runs(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
     """Scheduled runs nobody reported; the range defaults to the days the archive's polls cover."""
     raw = _raw(spark, folder)

@@ -13,6 +13,7 @@ never type-inferred (``0012`` stays ``0012``, ``06:30:00`` stays text).
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,9 +134,9 @@ def archive_member_copies(members: DataFrame, copies_root: str) -> None:
         )
 
 
-def write_csv_copies(rows: DataFrame, root: str) -> None:
-    """Write table rows as headed CSV, one folder per ``feed`` and ``version``, quoting as needed."""
-    w = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("feed", "version")
+def write_csv_copies(rows: DataFrame, root: str, folders: Sequence[str] = ("feed", "version")) -> None:
+    """Write table rows as headed CSV, one folder per value of the ``folders`` columns, quoting as needed."""
+    w = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folders)
     for k, v in CSV_OPTIONS.items():
         if k != "multiLine":
             w = w.option(k, v)
