@@ -21,6 +21,8 @@ Plan shape, chosen for scale:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +43,8 @@ def _valid_position(lat: str, lon: str) -> Column:
     return F.col(lat).isNotNull() & F.col(lon).isNotNull() & (F.abs(F.col(lat)) <= 90)
 
 
-def expand_pings_to_calls(staged: DataFrame, targets: DataFrame, small_targets: bool | None = None) -> DataFrame:
+def expand_pings_to_calls(staged: DataFrame, targets: DataFrame, small_targets: bool | None = None,
+                          by: Sequence[str] = ()) -> DataFrame:
     """Pair each staged ping with every target of its trip and measure the distance.
 
     Pings without a trip or a usable position cannot win any group, so they
@@ -49,7 +52,7 @@ def expand_pings_to_calls(staged: DataFrame, targets: DataFrame, small_targets:
     broadcast when ``small_targets`` (or, when that is None, their checked
     row count) says they are within the broadcast bound.
     """
-    pings = staged.select(*_PING_COLUMNS).filter(F.col("trip_id").isNotNull() & _valid_position("latitude", "longitude"))
+    pings = staged.select(*_PING_COLUMNS, *by).filter(F.col("trip_id").isNotNull() & _valid_position("latitude", "longitude"))
     side = bounded_broadcast(targets) if small_targets is None else (F.broadcast(targets) if small_targets else targets)
     return pings.join(side, "trip_id", "inner").withColumn(
         "distance", distance_m("longitude", "latitude", "stop_lon", "stop_lat")
@@ -75,27 +78,27 @@ def min_stop_distance(staged: DataFrame, calls: DataFrame) -> DataFrame:
     ).select("route_id", "trip_id", "stop_id", "position_date", "md")
 
 
-def closest_pings(staged: DataFrame, eligible: DataFrame, small_dims: bool | None = None) -> DataFrame:
+def closest_pings(staged: DataFrame, eligible: DataFrame, small_dims: bool | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Pings at their group's smallest distance to an eligible stop, per coordinate pair."""
-    cand = expand_pings_to_calls(staged, _targets(eligible), small_dims)
-    w = Window.partitionBy(*GROUP_KEY).orderBy("distance")
+    cand = expand_pings_to_calls(staged, _targets(eligible), small_dims, by)
+    w = Window.partitionBy(*GROUP_KEY, *by).orderBy("distance")
     return cand.withColumn("_rank", F.rank().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
-def closest_approach(staged: DataFrame, stops: DataFrame, stop_times: DataFrame) -> DataFrame:
+def closest_approach(staged: DataFrame, stops: DataFrame, stop_times: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every closest-approach match before de-duplication, as a bag of mart rows.
 
     A stop visited twice by a trip yields a row for each eligible visit, and
     tied pings each yield a row.
     """
-    return _closest_rows(staged, eligible_calls(stop_calls_with_coordinates(stops, stop_times)))
+    return _closest_rows(staged, eligible_calls(stop_calls_with_coordinates(stops, stop_times)), by)
 
 
-def _closest_rows(staged: DataFrame, eligible: DataFrame) -> DataFrame:
+def _closest_rows(staged: DataFrame, eligible: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     # Targets and visits are both projections of the eligible calls, so one
     # size check of the eligible calls bounds both broadcasts.
     small = eligible.count() <= BROADCAST_ROW_LIMIT
-    winners = closest_pings(staged, eligible, small)
+    winners = closest_pings(staged, eligible, small, by)
     visits = eligible.select(*TARGET_KEY, "stop_sequence", "arrival_time", "departure_time")
     rows = winners.join(F.broadcast(visits) if small else visits, TARGET_KEY, "inner")
     return rows.select(
@@ -113,6 +116,7 @@ def _closest_rows(staged: DataFrame, eligible: DataFrame) -> DataFrame:
         "stop_lon",
         "stop_lat",
         F.col("distance").alias("min_distance"),
+        *by,
     )
 
 
@@ -122,7 +126,7 @@ ARRIVAL_SURVIVOR_ORDER = ["stop_sequence", "planned_arrival_time", "planned_depa
                           "min_distance"]
 
 
-def dedupe_arrivals(rows: DataFrame) -> DataFrame:
+def dedupe_arrivals(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One arrival per ``(position_timestamp, trip_id, stop_id)``.
 
     Collapses a stop's repeat visits to the lowest sequence, then the smallest
@@ -131,10 +135,13 @@ def dedupe_arrivals(rows: DataFrame) -> DataFrame:
     """
     order = [F.col(c).asc_nulls_last() for c in ARRIVAL_SURVIVOR_ORDER]
     # The day follows from the report time; with it in the key, day filters pass below the window.
-    w = Window.partitionBy(*ARRIVAL_KEY, "position_date").orderBy(*order)
-    return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*MART_COLUMNS)
+    w = Window.partitionBy(*ARRIVAL_KEY, "position_date", *by).orderBy(*order)
+    return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*MART_COLUMNS, *by)
+
 
+def punctuality_mart(staged: DataFrame, stops: DataFrame, stop_times: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Estimated and planned arrival for each intermediate stop of each observed trip.
 
-def punctuality_mart(staged: DataFrame, stops: DataFrame, stop_times: DataFrame) -> DataFrame:
-    """Estimated and planned arrival for each intermediate stop of each observed trip."""
-    return dedupe_arrivals(closest_approach(staged, stops, stop_times))
+    ``by`` names columns that tell several sets of pings apart; each set gets its own arrivals.
+    """
+    return dedupe_arrivals(closest_approach(staged, stops, stop_times, by), by)

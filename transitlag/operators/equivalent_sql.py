@@ -627,3 +627,22 @@ SELECT vehicle_id, service_date, trip_id, lag(trip_id) OVER day AS previous_trip
 FROM runs WINDOW day AS (PARTITION BY vehicle_id, service_date ORDER BY begins, ends, trip_id)
 QUALIFY previous_trip_id IS NOT NULL
 """
+
+FLEET_STATUS_SQL = f"""
+WITH latest AS (
+  SELECT * FROM ({FLATTEN_PINGS_SQL}) WHERE vehicle_id IS NOT NULL AND epoch(position_timestamp) <= poll_epoch
+  QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY position_timestamp DESC, trip_id NULLS LAST, route_id NULLS LAST,
+                             latitude NULLS LAST, longitude NULLS LAST) = 1),
+calls AS (SELECT *, {_clock_seconds('arrival_time')} AS seconds FROM ({STOP_CALLS_WITH_COORDINATES_SQL})),
+pairs AS (
+  SELECT p.vehicle_id, c.stop_id, c.stop_sequence, {_DISTANCE} AS distance_m, p.actual_arrival_time AS seen,
+         CAST(CAST(p.actual_arrival_time AS DATE) - k AS TIMESTAMP) + to_seconds(c.seconds) AS planned_arrival_time
+  FROM latest p JOIN calls c ON p.trip_id = c.trip_id, (SELECT unnest(range(-1, 5))::INTEGER AS k) WHERE c.seconds IS NOT NULL),
+nearest AS (
+  SELECT * FROM pairs WHERE distance_m IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY distance_m, abs(date_diff('second', planned_arrival_time, seen)),
+                             planned_arrival_time, stop_sequence, stop_id) = 1)
+SELECT vehicle_id, position_timestamp, trip_id, route_id, latitude, longitude, stop_id, stop_sequence, planned_arrival_time, distance_m,
+       date_diff('minute', planned_arrival_time, seen) AS delay_minutes
+FROM latest LEFT JOIN nearest USING (vehicle_id)
+"""

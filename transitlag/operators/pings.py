@@ -8,6 +8,7 @@ trip_id)``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -49,7 +50,7 @@ def flatten_pings(raw: DataFrame, tz: str = DEFAULT_TIMEZONE, keep_poll: bool =
     return raw.select(*cols)
 
 
-def dedupe_pings(flat: DataFrame) -> DataFrame:
+def dedupe_pings(flat: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per ``(position_timestamp, trip_id)``; null is a key value of its own.
 
     The survivor is the first row by ``SURVIVOR_ORDER`` (ascending, nulls
@@ -57,12 +58,14 @@ def dedupe_pings(flat: DataFrame) -> DataFrame:
     a partial ``WindowGroupLimit`` on every map task before the shuffle, so a
     key shared by a huge number of rows (every trip-less ping of a busy
     second, say) is cut to one row per task before it meets in one place.
+
+    ``by`` names columns that tell several sets of pings apart, each staged on its own.
     """
     order = [F.col(c).asc_nulls_last() for c in SURVIVOR_ORDER]
     # The day follows from the report time. As part of the key it changes no
     # result and lets a filter on days pass below the window, down to the scan.
-    w = Window.partitionBy(*PING_KEY, "position_date").orderBy(*order)
-    return flat.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*STAGED_COLUMNS)
+    w = Window.partitionBy(*PING_KEY, "position_date", *by).orderBy(*order)
+    return flat.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*STAGED_COLUMNS, *by)
 
 
 def stage_pings(raw: DataFrame, tz: str = DEFAULT_TIMEZONE) -> DataFrame:
