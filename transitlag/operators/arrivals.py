@@ -13,26 +13,30 @@ Plan shape, chosen for scale:
 * Ineligible calls (first stop, last stop, outside service hours) are dropped
   before the fan-out. Distance depends only on the ping and the stop's
   coordinates, so this leaves every surviving group's minimum unchanged.
-* The arg-min is a ``rank() == 1`` filter, which Spark executes with a
-  partial ``WindowGroupLimit`` before the shuffle; a hot group is trimmed to
-  its local minima on every map task before it meets in one place.
+* The pairs are many times the pings, so they are neither sorted nor shuffled.
+  A hash aggregate takes every group's smallest distance from them as they
+  arise. A second join of the pings with these few rows finds who was that near.
+* Reports of one trip run share a hash, ``run``. Pings that were staged by run
+  go through all steps without another shuffle.
 * Planned times are parsed only for the winners, after the ranking.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlag.functions import distance_m, planned_datetime
+from transitlag.operators.pings import with_run
 from transitlag.operators.schedule import eligible_calls, stop_calls_with_coordinates
 from transitlag.schemas import ARRIVAL_KEY, MART_COLUMNS
 from transitlag.session import BROADCAST_ROW_LIMIT, bounded_broadcast
 
-# Closest-approach groups. Trip first: the sort behind the rank compares the
-# most selective key first, which measured about 20% faster than route first.
+# Closest-approach groups.
 GROUP_KEY = ["trip_id", "position_date", "stop_id", "route_id"]
 TARGET_KEY = ["trip_id", "stop_id", "stop_lat", "stop_lon"]
 _PING_COLUMNS = ["position_timestamp", "trip_id", "route_id", "position_date", "actual_arrival_time", "latitude",
@@ -43,6 +47,12 @@ def _valid_position(lat: str, lon: str) -> Column:
     return F.col(lat).isNotNull() & F.col(lon).isNotNull() & (F.abs(F.col(lat)) <= 90)
 
 
+def _located(staged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Pings with a trip and a usable position, which is also given as doubles, converted once and not for every stop."""
+    pings = staged.select(*_PING_COLUMNS, *by, F.col("longitude").cast("double").alias("_lon"), F.col("latitude").cast("double").alias("_lat"))
+    return pings.filter(F.col("trip_id").isNotNull() & _valid_position("latitude", "longitude"))
+
+
 def expand_pings_to_calls(staged: DataFrame, targets: DataFrame, small_targets: bool | None = None,
                           by: Sequence[str] = ()) -> DataFrame:
     """Pair each staged ping with every target of its trip and measure the distance.
@@ -52,15 +62,11 @@ def expand_pings_to_calls(staged: DataFrame, targets: DataFrame, small_targets:
     broadcast when ``small_targets`` (or, when that is None, their checked
     row count) says they are within the broadcast bound.
     """
-    pings = staged.select(*_PING_COLUMNS, *by).filter(F.col("trip_id").isNotNull() & _valid_position("latitude", "longitude"))
+    pings = _located(staged, by)
     side = bounded_broadcast(targets) if small_targets is None else (F.broadcast(targets) if small_targets else targets)
     return pings.join(side, "trip_id", "inner").withColumn(
-        "distance", distance_m("longitude", "latitude", "stop_lon", "stop_lat")
-    )
-
-
-def _targets(calls: DataFrame) -> DataFrame:
-    return calls.select(*TARGET_KEY).filter(_valid_position("stop_lat", "stop_lon")).distinct()
+        "distance", distance_m("_lon", "_lat", "stop_lon", "stop_lat")
+    ).drop("_lon", "_lat")
 
 
 def min_stop_distance(staged: DataFrame, calls: DataFrame) -> DataFrame:
@@ -78,11 +84,27 @@ def min_stop_distance(staged: DataFrame, calls: DataFrame) -> DataFrame:
     ).select("route_id", "trip_id", "stop_id", "position_date", "md")
 
 
-def closest_pings(staged: DataFrame, eligible: DataFrame, small_dims: bool | None = None, by: Sequence[str] = ()) -> DataFrame:
-    """Pings at their group's smallest distance to an eligible stop, per coordinate pair."""
-    cand = expand_pings_to_calls(staged, _targets(eligible), small_dims, by)
-    w = Window.partitionBy(*GROUP_KEY, *by).orderBy("distance")
-    return cand.withColumn("_rank", F.rank().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+def closest_pings(staged: DataFrame, eligible: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Pings at their group's smallest distance to an eligible stop, once per coordinate pair.
+
+    ``visits`` lists the trip's eligible calls at the stop, ``run`` the trip run (see ``with_run``).
+    """
+    targets = eligible.filter(_valid_position("stop_lat", "stop_lon")).groupBy(*TARGET_KEY).agg(
+        F.sort_array(F.collect_list(F.struct("stop_sequence", "arrival_time", "departure_time"))).alias("visits"))
+    group = [*GROUP_KEY, *by]
+    pings = with_run(staged)
+    pairs = expand_pings_to_calls(pings, targets, eligible.count() <= BROADCAST_ROW_LIMIT, ["run", *by])
+    least = pairs.groupBy("run", *group, "stop_lat", "stop_lon", "visits").agg(F.min("distance").alias("distance"))
+    nearest = Window.partitionBy("run", *group).orderBy("distance")
+    least = least.withColumn("_rank", F.rank().over(nearest)).filter(F.col("_rank") == 1).drop("_rank")
+    # The run alone is the join's key; its parts are compared with the distance, as they may be null.
+    parts = [c for c in group if c != "stop_id"]
+    least = least.select(F.col("run").alias("_run"), *[F.col(c).alias(f"_{c}") for c in parts], "stop_id", "stop_lat", "stop_lon",
+                         "visits", "distance")
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in parts])
+    pings = _located(pings, ["run", *by])
+    at_least = F.when(same, distance_m("_lon", "_lat", "stop_lon", "stop_lat")) == F.col("distance")
+    return pings.join(least, (F.col("run") == F.col("_run")) & at_least).drop("_run", *[f"_{c}" for c in parts], "_lon", "_lat")
 
 
 def closest_approach(staged: DataFrame, stops: DataFrame, stop_times: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -91,16 +113,12 @@ def closest_approach(staged: DataFrame, stops: DataFrame, stop_times: DataFrame,
     A stop visited twice by a trip yields a row for each eligible visit, and
     tied pings each yield a row.
     """
-    return _closest_rows(staged, eligible_calls(stop_calls_with_coordinates(stops, stop_times)), by)
+    return _closest_rows(staged, stops, stop_times, by).drop("run")
 
 
-def _closest_rows(staged: DataFrame, eligible: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    # Targets and visits are both projections of the eligible calls, so one
-    # size check of the eligible calls bounds both broadcasts.
-    small = eligible.count() <= BROADCAST_ROW_LIMIT
-    winners = closest_pings(staged, eligible, small, by)
-    visits = eligible.select(*TARGET_KEY, "stop_sequence", "arrival_time", "departure_time")
-    rows = winners.join(F.broadcast(visits) if small else visits, TARGET_KEY, "inner")
+def _closest_rows(staged: DataFrame, stops: DataFrame, stop_times: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    winners = closest_pings(staged, eligible_calls(stop_calls_with_coordinates(stops, stop_times)), by)
+    rows = winners.select("*", F.inline("visits"))
     return rows.select(
         "position_timestamp",
         "actual_arrival_time",
@@ -116,6 +134,7 @@ def _closest_rows(staged: DataFrame, eligible: DataFrame, by: Sequence[str] = ()
         "stop_lon",
         "stop_lat",
         F.col("distance").alias("min_distance"),
+        "run",
         *by,
     )
 
@@ -135,8 +154,9 @@ def dedupe_arrivals(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     order = [F.col(c).asc_nulls_last() for c in ARRIVAL_SURVIVOR_ORDER]
     # The day follows from the report time; with it in the key, day filters pass below the window.
-    w = Window.partitionBy(*ARRIVAL_KEY, "position_date", *by).orderBy(*order)
-    return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*MART_COLUMNS, *by)
+    # So does the trip run, by which the rows are dealt to tasks already.
+    w = Window.partitionBy("run", *ARRIVAL_KEY, "position_date", *by).orderBy(*order)
+    return with_run(rows).withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*MART_COLUMNS, *by)
 
 
 def punctuality_mart(staged: DataFrame, stops: DataFrame, stop_times: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -144,4 +164,4 @@ def punctuality_mart(staged: DataFrame, stops: DataFrame, stop_times: DataFrame,
 
     ``by`` names columns that tell several sets of pings apart; each set gets its own arrivals.
     """
-    return dedupe_arrivals(closest_approach(staged, stops, stop_times, by), by)
+    return dedupe_arrivals(_closest_rows(staged, stops, stop_times, by), by)

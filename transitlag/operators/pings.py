@@ -50,7 +50,12 @@ def flatten_pings(raw: DataFrame, tz: str = DEFAULT_TIMEZONE, keep_poll: bool =
     return raw.select(*cols)
 
 
-def dedupe_pings(flat: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def with_run(pings: DataFrame) -> DataFrame:
+    """Add ``run``, a hash that all reports of one trip on one local day share, unless it is there already."""
+    return pings if "run" in pings.columns else pings.withColumn("run", F.xxhash64("trip_id", "position_date"))
+
+
+def dedupe_pings(flat: DataFrame, by: Sequence[str] = (), by_run: bool = False) -> DataFrame:
     """One row per ``(position_timestamp, trip_id)``; null is a key value of its own.
 
     The survivor is the first row by ``SURVIVOR_ORDER`` (ascending, nulls
@@ -60,8 +65,16 @@ def dedupe_pings(flat: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     second, say) is cut to one row per task before it meets in one place.
 
     ``by`` names columns that tell several sets of pings apart, each staged on its own.
+
+    With ``by_run``, for callers that go on with whole trip runs, reports of one trip
+    and day meet in one task and keep their ``run``, so they needn't be shuffled again.
     """
     order = [F.col(c).asc_nulls_last() for c in SURVIVOR_ORDER]
+    if by_run:
+        # All columns are part of the window. So readers of different columns share one shuffle.
+        w = Window.partitionBy("run", *PING_KEY, "position_date", "actual_arrival_time", *by).orderBy(*order)
+        flat = with_run(flat).repartition("run")
+        return flat.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*STAGED_COLUMNS, "run", *by)
     # The day follows from the report time. As part of the key it changes no
     # result and lets a filter on days pass below the window, down to the scan.
     w = Window.partitionBy(*PING_KEY, "position_date", *by).orderBy(*order)
@@ -73,6 +86,12 @@ def stage_pings(raw: DataFrame, tz: str = DEFAULT_TIMEZONE) -> DataFrame:
     return dedupe_pings(flatten_pings(raw, tz, keep_poll=False))
 
 
+def stage_trip_runs(raw: DataFrame, tz: str = DEFAULT_TIMEZONE) -> DataFrame:
+    """Staged pings that belong to a trip, with all reports of one trip and day in one task."""
+    flat = flatten_pings(raw, tz, keep_poll=False).filter(F.col("trip_id").isNotNull())
+    return dedupe_pings(flat, by_run=True)
+
+
 def union_realtime_feeds(*feeds: DataFrame) -> DataFrame:
     """Concatenate the pings of several feeds; no feed tag is added."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), feeds)

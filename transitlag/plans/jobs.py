@@ -49,11 +49,15 @@ def _staged(spark, folder):
     return pings.stage_pings(_raw(spark, folder))
 
 
-def _mart(spark, folder, stored=None):
-    """The mart stored at path ``stored``; without one, arrivals derived from the raw pings."""
+def _mart(spark, folder, stored=None, start_date=None, end_date=None):
+    """The mart stored at path ``stored``; without one, arrivals derived from the raw pings.
+
+    Date bounds apply before arrivals are derived, as those of one day need no other day's pings.
+    """
     if stored is not None:
-        return store.read_table(spark, stored, MART)
-    return arrivals.punctuality_mart(_staged(spark, folder), _stops(spark, folder), _stop_times(spark, folder))
+        return reports.filter_date_range(store.read_table(spark, stored, MART), start_date, end_date)
+    staged = reports.filter_date_range(pings.stage_trip_runs(_raw(spark, folder)), start_date, end_date)
+    return arrivals.punctuality_mart(staged, _stops(spark, folder), _stop_times(spark, folder))
 
 
 def _window(spark: SparkSession, folder: str, stored: str | None = None, start_date=None, end_date=None,
@@ -63,11 +67,10 @@ def _window(spark: SparkSession, folder: str, stored: str | None = None, start_d
     An open date bound means the days that the archive's polls cover. For a
     stored mart it means no bound, so that its rows alone decide the report.
     """
-    mart = _mart(spark, folder, stored)
     if stored is None and (start_date is None or end_date is None):
         lo, hi = archive_days(_raw(spark, folder))
         start_date, end_date = start_date or lo, end_date or hi
-    return reports.mart_slice(mart, start_date, end_date, routes)
+    return reports.filter_routes(_mart(spark, folder, stored, start_date, end_date), routes)
 
 
 def archive_days(raw: DataFrame) -> tuple[dt.date, dt.date]:
@@ -131,7 +134,7 @@ def min_stop_distance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def closest_approach(spark: SparkSession, folder: str) -> DataFrame:
-    return arrivals.closest_approach(_staged(spark, folder), _stops(spark, folder), _stop_times(spark, folder))
+    return arrivals.closest_approach(pings.stage_trip_runs(_raw(spark, folder)), _stops(spark, folder), _stop_times(spark, folder))
 
 
 def punctuality_mart(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -286,7 +289,8 @@ def excess_wait_by_stop(spark: SparkSession, folder: str, start_date=None, end_d
         lo, hi = archive_days(_raw(spark, folder))
         start_date, end_date = start_date or lo, end_date or hi
     calls = schedule.eligible_calls(schedule.stop_calls_with_coordinates(_stops(spark, folder), _stop_times(spark, folder)))
-    return headways.excess_wait_by_stop(_trips(spark, folder), calls, _mart(spark, folder, mart), start_date, end_date)
+    return headways.excess_wait_by_stop(_trips(spark, folder), calls,
+                                       _mart(spark, folder, mart, start_date, end_date), start_date, end_date)
 
 
 def arrival_match_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -420,7 +424,7 @@ def upsert_arrivals(spark: SparkSession, folder: str, cutoff: int | None = None,
     c = _cutoff(raw, cutoff)
     stops, st = _stops(spark, folder), _stop_times(spark, folder)
     target = target or f"{new_workspace(spark, 'mart')}/mart"
-    first = arrivals.punctuality_mart(pings.stage_pings(raw.filter(F.col("poll_epoch") < c)), stops, st)
+    first = arrivals.punctuality_mart(pings.stage_trip_runs(raw.filter(F.col("poll_epoch") < c)), stops, st)
     store.merge_into(spark, target, first, ARRIVAL_KEY, "position_date", MART, ["route_id", "trip_id"])
     staged = upsert_pings(spark, folder, c)
     store.merge_into(spark, target, arrivals.punctuality_mart(staged, stops, st), ARRIVAL_KEY, "position_date", MART,
