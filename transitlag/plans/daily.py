@@ -85,7 +85,7 @@ def restage(spark: SparkSession, tables: PipelineTables) -> DataFrame:
 def rebuild_mart(spark: SparkSession, tables: PipelineTables, stops: DataFrame, stop_times: DataFrame) -> DataFrame:
     """Derive arrivals from all staged pings and the current timetable; merge without deleting."""
     staged = store.read_table(spark, tables.staged, STAGED_PINGS)
-    mart = arrivals.punctuality_mart(staged, stops, stop_times)
+    mart = arrivals.punctuality_mart(pings.trip_runs(staged), stops, stop_times)
     store.merge_into(spark, tables.mart, mart, ARRIVAL_KEY, "position_date", MART, ["route_id", "trip_id"])
     return store.read_table(spark, tables.mart, MART)
 

@@ -427,7 +427,7 @@ def upsert_arrivals(spark: SparkSession, folder: str, cutoff: int | None = None,
     first = arrivals.punctuality_mart(pings.stage_trip_runs(raw.filter(F.col("poll_epoch") < c)), stops, st)
     store.merge_into(spark, target, first, ARRIVAL_KEY, "position_date", MART, ["route_id", "trip_id"])
     staged = upsert_pings(spark, folder, c)
-    store.merge_into(spark, target, arrivals.punctuality_mart(staged, stops, st), ARRIVAL_KEY, "position_date", MART,
+    store.merge_into(spark, target, arrivals.punctuality_mart(pings.trip_runs(staged), stops, st), ARRIVAL_KEY, "position_date", MART,
                      ["route_id", "trip_id"])
     return store.read_table(spark, target, MART)
 
