@@ -194,6 +194,14 @@ def test_near_lines_are_all_pairs_within_the_edits(spark):
     assert bag(got) == bag(want)
 
 
+def test_repeats_of_near_lines_do_not_meet(spark, monkeypatch):
+    keys, given = lines._substring_keys, []
+    monkeypatch.setattr(lines, "_substring_keys", lambda rows, *rest: given.append(rows.count()) or keys(rows, *rest))
+    table = [(1, "the first line of some length"), (2, "the first lime of some length")] * 50
+    got = lines.near_lines(spark.createDataFrame(table, "line long, text string").repartition(5)).collect()
+    assert bag(got) == [(1, 2)] and given == [2, 2]
+
+
 def test_later_lines_go(spark):
     a, near, other = "the first line of some length", "the first lime of some length!", "another line that is long enough"
     docs = [(1, f"{a}\nshort\n{a}"), (2, f"{near}\n{other}\nshort"), (3, other), (4, None), (None, a), (5, "")]

@@ -121,13 +121,14 @@ def _substring_keys(lines: DataFrame, max_edits: int, probing: bool) -> DataFram
 def near_lines(lines: DataFrame, max_edits: int = 2) -> DataFrame:
     """Pairs ``(a, b)`` of different lines within ``max_edits`` edits, ``a < b``.
 
-    ``lines`` has ``(line, text)``, the text's hash and the text; repeats do no
-    harm. Empty lines are passed over. Lines that share a segment but differ in
+    ``lines`` has ``(line, text)``, the text's hash and the text. Repeats are left
+    out first, as those of two similar lines would all meet. Empty lines are passed over. Lines that share a segment but differ in
     too many pairs of neighbouring characters are told apart inside the join, so a
     large group of similar lines doesn't produce all its pairs.
     """
-    held = _substring_keys(lines, max_edits, False).select("key", F.col("line").alias("a"), F.col("odd").alias("odd_a"))
-    asked = _substring_keys(lines, max_edits, True).select("key", F.col("line").alias("b"), F.col("odd").alias("odd_b"))
+    once = lines.select("line", "text").distinct()
+    held = _substring_keys(once, max_edits, False).select("key", F.col("line").alias("a"), F.col("odd").alias("odd_a"))
+    asked = _substring_keys(once, max_edits, True).select("key", F.col("line").alias("b"), F.col("odd").alias("odd_b"))
     alike = F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b"))) <= 4 * max_edits
     met = held.join(asked, (held["key"] == asked["key"]) & (F.col("a") != F.col("b")) & alike)
     met = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
