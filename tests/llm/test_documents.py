@@ -237,6 +237,24 @@ def test_search_equals_scoring_everything(docs, rows, shard, block, monkeypatch)
     assert [g[2] for g in got] == pytest.approx([w[2] for w in want], abs=1e-4)
 
 
+def test_queries_scored_together_find_what_each_finds_alone(monkeypatch):
+    draw = np.random.default_rng(1)
+    texts = [" ".join(f"w{n}" for n in draw.zipf(1.3, 60) % 500).encode() for _ in range(400)]
+    index = search.ShardIndex(texts, 60)
+    asked = [search._terms(t) for t in texts[:30]]
+    query = np.repeat(np.arange(30), [len(t) for t, _ in asked])
+    terms, weights = (np.concatenate(c) for c in zip(*asked))
+
+    def found(*given):
+        return sorted((int(q), int(d), round(float(s), 6)) for q, d, s in zip(*index.search(*given)))
+
+    together = found(query, terms, weights, 5, np.zeros(30))
+    alone = [(q, d, s) for q in range(30) for _, d, s in found(query[query == q] * 0, terms[query == q], weights[query == q], 5, np.zeros(1))]
+    assert together == alone and {q for q, _, _ in together} == set(range(30))
+    monkeypatch.setattr(search, "CELLS", 1000)
+    assert found(query, terms, weights, 5, np.zeros(30)) == together
+
+
 def test_empty_tables(empty):
     for found in (quality.judge_quality(empty), mixing.mix_sources(empty), simhash.near_duplicates(empty), simhash.without_near_duplicates(empty),
                   passages.remove_repeated_passages(empty), lines.remove_repeated_lines(empty),

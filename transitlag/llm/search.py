@@ -4,9 +4,10 @@ Documents are dealt to shards; each shard is one task's inverted index. Document
 frequencies and lengths are summed over all shards first, so every shard scores
 with the same weights and the best of each merge into the exact overall result.
 
-Within a shard, documents form blocks. For every query word a block has a highest
-possible score. As in WAND, the search moves from pivot to pivot: the next block
-whose bounds add up to what the k-th best document has so far.
+Within a shard, many queries are scored together. A word held by few documents adds
+to their scores from its list. Frequent words, which make up most of the work, are
+added by a matrix product, for blocks of documents: each has a highest possible
+score, and is left out where that cannot reach what the k-th best document has so far.
 
 Documents are searched in rounds of 1, 1, 2, 4, ... shards. A round starts with the
 k-th best score of those before it, so it finds about k new documents for a query,
@@ -30,8 +31,12 @@ from transitlag.session import cut_lineage, new_workspace, remove_own_folder
 K1, B = 1.2, 0.75
 #: Documents per block, and bytes of text per shard.
 BLOCK, SHARD = 128, 16 << 20
-#: Blocks read between two looks at the limit.
-PIVOTS = 16
+#: A word is frequent from this share of a shard's documents on; their table has at most so many cells.
+FREQUENT, TABLE = 1 / 64, 1 << 23
+#: Scores, or list entries, that are held at once while queries are scored.
+CELLS = 1 << 19
+#: The matrix product has single precision; documents this close to a limit are kept, and those found are scored again.
+CLOSE = 1e-4
 #: Stands for a null id, which comes last.
 NO_ID = 2**63 - 1
 
@@ -58,46 +63,83 @@ class ShardIndex:
         common = np.array([t[c.argmax()] if len(t) else 0 for t, c in found], np.uint64)
         self.at = np.lexsort((lengths, common))
         found, lengths, self.size = [found[i] for i in self.at], lengths[self.at], len(texts)
-        doc = np.repeat(np.arange(self.size), [len(t) for t, _ in found])
+        held = [len(t) for t, _ in found]
+        doc = np.repeat(np.arange(self.size), held)
         tf = np.concatenate([c for _, c in found])
-        score = tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[doc] / mean_length))
-        self.terms, term = np.unique(np.concatenate([t for t, _ in found]), return_inverse=True)
-        order = np.argsort(term, kind="stable")
-        self.doc, self.score = doc[order], score[order]
-        # Entries of one word in one block lie together; each such run has its highest score.
-        blocks = self.size // BLOCK + 1
-        self.first = np.flatnonzero(np.diff(term[order] * blocks + self.doc // BLOCK, prepend=-1))
-        self.most = np.maximum.reduceat(self.score, self.first) if len(self.first) else self.score
-        self.block = self.doc[self.first] // BLOCK
-        self.run_start = np.searchsorted(term[order][self.first], np.arange(len(self.terms) + 1))
-        self.first = np.append(self.first, len(self.doc))
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int, limit: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
-        """The best documents that reach ``limit``, and their scores; all that may tie with the k-th are included."""
-        if not len(self.terms):
-            return np.zeros(0, int), np.zeros(0)
+        # Entries by document, from ``begin`` on: the word's place among all words, and its score.
+        self.begin = np.cumsum([0, *held])
+        self.score = tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[doc] / mean_length))
+        self.terms, self.term = np.unique(np.concatenate([t for t, _ in found]), return_inverse=True)
+        holders = np.bincount(self.term, minlength=len(self.terms))
+        # Frequent words have a column of the table, other words have none (-1) but a list of documents.
+        frequent = np.argsort(-holders)[:min(TABLE // max(self.size, 1), np.count_nonzero(holders >= self.size * FREQUENT))]
+        self.column = np.full(len(self.terms), -1)
+        self.column[frequent] = np.arange(len(frequent))
+        column = self.column[self.term]
+        self.table = np.zeros((self.size, len(frequent)), np.float32)
+        self.table[doc[column >= 0], column[column >= 0]] = self.score[column >= 0]
+        self.most = np.maximum.reduceat(self.table, np.arange(0, self.size, BLOCK))
+        listed = np.flatnonzero(column < 0)
+        listed = listed[np.argsort(self.term[listed], kind="stable")]
+        self.list_doc, self.list_score = doc[listed], self.score[listed]
+        self.list_start = np.cumsum([0, *np.where(self.column < 0, holders, 0)])
+
+    def search(self, query: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int, limits: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The best documents of each query that reach its limit: queries, documents and scores.
+
+        Each word has the number of its query, in ascending order; ``limits`` has one value
+        a query. All documents that may tie with the k-th are included.
+        """
+        if not len(self.terms) or not len(limits):
+            return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
         place = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
         known = self.terms[place] == terms
-        place, weights = place[known], weights[known]
-        runs, weight = _spread(self.run_start[place], self.run_start[place + 1], weights)
-        block = self.block[runs]
-        bounds = np.bincount(block, self.most[runs] * weight, self.size // BLOCK + 1) * (1 + 1e-9)
-        # Without a limit the two most promising blocks set one.
-        total, read, pivots = np.zeros(self.size), np.zeros(len(bounds), bool), np.argsort(-bounds)[:2]
-        if limit > 0:
-            pivots = np.flatnonzero(bounds >= limit)[:PIVOTS]
-        while len(pivots):  # of blocks that are still to be read
-            chosen = np.zeros(len(bounds), bool)
-            chosen[pivots] = True
-            read |= chosen
-            use = chosen[block]
-            at, by = _spread(self.first[runs[use]], self.first[runs[use] + 1], weight[use])
-            total += np.bincount(self.doc[at], self.score[at] * by, self.size)
-            if self.size > k:
-                limit = max(limit, np.partition(total, -k)[-k] * (1 - 1e-9))
-            pivots = np.flatnonzero((bounds >= limit) & (bounds > 0) & ~read)[:PIVOTS]
-        hits = np.flatnonzero((total > 0) & (total >= limit))
-        return self.at[hits], total[hits]
+        query, place, weights = query[known], place[known], weights[known]
+        entries = np.bincount(query, self.list_start[place + 1] - self.list_start[place], len(limits))
+        # A portion ends where its scores or its list entries would exceed the bound.
+        portion = np.maximum(np.cumsum(entries), np.arange(len(limits)) * float(self.size)) // CELLS
+        starts = [*np.flatnonzero(np.diff(portion, prepend=-1)), len(limits)]
+        found = []
+        for start, end in zip(starts, starts[1:]):
+            words = slice(*np.searchsorted(query, (start, end)))
+            at, doc, score = self._score(query[words] - start, place[words], weights[words], k, limits[start:end])
+            found.append((at + start, self.at[doc], score))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _score(self, query: np.ndarray, place: np.ndarray, weights: np.ndarray, k: int, limits: np.ndarray) -> tuple[np.ndarray, ...]:
+        n = len(limits)
+        entries, word = _spread(self.list_start[place], self.list_start[place + 1], np.arange(len(place)))
+        total = np.bincount(self.list_doc[entries] * n + query[word], self.list_score[entries] * weights[word], self.size * n)
+        total = total.astype(float, copy=False).reshape(self.size, n)
+        frequent = self.column[place] >= 0
+        asked = np.zeros((n, self.table.shape[1]), np.float32)
+        np.add.at(asked, (query[frequent], self.column[place[frequent]]), weights[frequent])
+        bounds = np.maximum.reduceat(total, np.arange(0, self.size, BLOCK)) + self.most @ asked.T
+        limits = limits * (1 - CLOSE)
+        for block, chosen in enumerate((bounds > 0) & (bounds >= limits)):
+            docs = slice(block * BLOCK, (block + 1) * BLOCK)
+            total[docs, chosen] += self.table[docs] @ asked[chosen].T
+        reached = (total > 0) & (total >= limits)
+        many = np.flatnonzero(np.count_nonzero(reached, axis=0) > k)
+        if len(many):
+            limits[many] = np.maximum(limits[many], np.partition(total[:, many], -k, axis=0)[-k] * (1 - CLOSE))
+            reached &= total >= limits
+        at, doc = np.nonzero(reached.T)
+        return at, doc, self._exact(at, doc, query, place, weights)
+
+    def _exact(self, at: np.ndarray, doc: np.ndarray, query: np.ndarray, place: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Scores of some queries' documents in double precision, from all words of each document."""
+        scores, weight = np.zeros(len(doc)), np.zeros(len(self.terms))
+        entries, pair = _spread(self.begin[doc], self.begin[doc + 1], np.arange(len(doc)))
+        term, score = self.term[entries], self.score[entries]
+        for one in np.unique(at):
+            words = slice(*np.searchsorted(query, (one, one + 1)))
+            pairs = slice(*np.searchsorted(at, (one, one + 1)))
+            part = slice(*np.searchsorted(pair, (pairs.start, pairs.stop)))
+            np.add.at(weight, place[words], weights[words])
+            scores[pairs] = np.bincount(pair[part] - pairs.start, weight[term[part]] * score[part], pairs.stop - pairs.start)
+            weight[place[words]] = 0
+        return scores
 
 
 def _spread(start: np.ndarray, end: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -176,16 +218,19 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                 for file in files:
                     with open_file(file) as f:
                         for some in pq.ParquetFile(f).iter_batches(256):
-                            rows = []
-                            for query, terms, weights, limit, last in zip(*(some[c] for c in ("query_id", "terms", "weights", "limit", "last"))):
-                                limit = limit.as_py()
-                                hits, scores = index.search(terms.values.to_numpy().view(np.uint64), weights.values.to_numpy(), k, limit - 1e-6)
-                                scores, found = scores.round(6), names[hits]
-                                better = np.flatnonzero((scores > limit) | (scores == limit) & (found <= last.as_py()))
-                                better = better[np.lexsort((found[better], -scores[better]))[:k]]
-                                rows += [(query.as_py(), ids[hits[i]], float(scores[i])) for i in better]
+                            limits, last = (some[c].to_numpy() for c in ("limit", "last"))
+                            terms, weights = some["terms"], some["weights"]
+                            at, hits, scores = index.search(
+                                np.repeat(np.arange(len(some)), terms.value_lengths().to_numpy()), terms.flatten().to_numpy().view(np.uint64),
+                                weights.flatten().to_numpy(), k, limits - 1e-6)
+                            scores, found = scores.round(6), names[hits]
+                            better = np.flatnonzero((scores > limits[at]) | (scores == limits[at]) & (found <= last[at]))
+                            better = better[np.lexsort((found[better], -scores[better], at[better]))]
+                            rank = np.arange(len(better)) - np.searchsorted(at[better], at[better])
+                            better = better[rank < k]
                             yield pa.RecordBatch.from_arrays(
-                                [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.float64()))], ["query_id", "doc_id", "score"])
+                                [some["query_id"].take(pa.array(at[better])), pa.array([ids[i] for i in hits[better]], pa.int64()), pa.array(scores[better])],
+                                ["query_id", "doc_id", "score"])
 
         return best
 
