@@ -10,7 +10,8 @@ from transitlag.inputs import read_table
 from transitlag.operators import arrivals, pings
 from transitlag.plans import daily, store
 from transitlag.schemas import ARRIVAL_KEY, MART, PING_KEY, STAGED_PINGS
-from transitlag.streaming import incremental
+from transitlag.sources import snapshots
+from transitlag.streaming import incremental, ingest
 
 
 def _bag(df):
@@ -158,3 +159,18 @@ def test_call_filters_compose(spark):
     assert manual.count() == schedule.eligible_calls(calls).count()
     seqs = {(r.trip_id, r.stop_sequence) for r in schedule.eligible_calls(calls).collect()}
     assert ("E", 0) in seqs and ("E", 1) not in seqs and ("D", 3) in seqs and ("D", 2) not in seqs
+
+
+def test_snapshot_stream_parses_each_micro_batch_once(spark, tmp_path, monkeypatch):
+    parse, calls = snapshots.parse_lines, []
+    monkeypatch.setattr(snapshots, "parse_lines", lambda *given: calls.append(1) or parse(*given))
+    folder = tmp_path / "snapshots" / "poll_epoch=1777852800"
+    folder.mkdir(parents=True)
+    # The lines are made up for this test; the second one is broken on purpose.
+    (folder / "part-000.json").write_text('{"timestamp": "1777852790", "trip": {"tripId": "T"}}\n{"timestamp": \n')
+    ingest.stream_snapshot_load(spark, str(tmp_path / "snapshots"), str(tmp_path / "raw"), str(tmp_path / "rejects"),
+                                str(tmp_path / "checkpoint")).awaitTermination()
+    loaded = ingest.read_loaded_raw(spark, str(tmp_path / "raw")).select("poll_epoch", "timestamp", "trip.tripId").collect()
+    assert [tuple(r) for r in loaded] == [(1777852800, "1777852790", "T")]
+    assert [r.reason for r in spark.read.parquet(str(tmp_path / "rejects")).collect()] == ["malformed"]
+    assert len(calls) == 1
